@@ -159,7 +159,9 @@ def build_fact_orders(
         "preparation_time_min", "kpi_avg_ticket", "kpi_service_time_min", "kpi_cancellation_rate",
         "order_status", "payment_method", F.col("channel_name_en").alias("channel_name"), "loaded_at",
     )
-    return number_rows(facts, [F.col("order_id").asc_nulls_first()], "order_key")
+    # Equal order ids (an order repeated by duplicated dimension rows) are ordered by their keys.
+    ties = [F.col(c).asc_nulls_first() for c in ("restaurant_key", "employee_key", "menu_item_key")]
+    return number_rows(facts, [F.col("order_id").asc_nulls_first(), *ties], "order_key")
 
 
 def build_fact_sales(
@@ -188,4 +190,5 @@ def build_fact_sales(
         profit.alias("gross_profit"), "kpi_gross_margin_pct", "kpi_net_revenue", "kpi_avg_ticket",
         "payment_method", "channel_name", "loaded_at",
     )
-    return number_rows(facts, [F.col("sale_id").asc_nulls_first()], "sale_key")
+    ties = [F.col(c).asc_nulls_first() for c in ("restaurant_key", "menu_item_key")]
+    return number_rows(facts, [F.col("sale_id").asc_nulls_first(), *ties], "sale_key")

@@ -135,7 +135,8 @@ dim_menu_item AS (
     1 is_available
   FROM (SELECT DISTINCT product_id, product_name FROM ods_orders)),
 fact_orders AS (
-  SELECT row_number() OVER (ORDER BY o.order_id, r.restaurant_key, e.employee_key, m.menu_item_key)
+  SELECT row_number() OVER (ORDER BY o.order_id, r.restaurant_key NULLS FIRST, e.employee_key NULLS FIRST,
+      m.menu_item_key NULLS FIRST)
       order_key,
     d.date_key, r.restaurant_key, e.employee_key, m.menu_item_key, o.order_id, o.quantity, o.unit_price,
     o.discount_pct,
@@ -149,7 +150,7 @@ fact_orders AS (
   LEFT JOIN dim_employee e ON e.employee_id = CAST(o.employee_id AS VARCHAR) AND e.is_current = 1
   LEFT JOIN dim_menu_item m ON m.product_id = o.product_id),
 fact_sales AS (
-  SELECT row_number() OVER (ORDER BY s.sale_id, r.restaurant_key, m.menu_item_key) sale_key,
+  SELECT row_number() OVER (ORDER BY s.sale_id, r.restaurant_key NULLS FIRST, m.menu_item_key NULLS FIRST) sale_key,
     d.date_key, r.restaurant_key, m.menu_item_key, s.sale_id, s.order_id, s.quantity_sold, s.unit_price,
     s.discount_pct, s.gross_revenue, s.net_revenue, s.production_cost,
     CAST(round(s.net_revenue - s.production_cost, 2) AS DECIMAL(10,2)) gross_profit,
