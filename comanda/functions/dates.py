@@ -35,4 +35,12 @@ def parse_date_text(col: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
+
+
+def before_day_end(ts: Column | str, day: Column | str, extra_days: int) -> Column:
+    """True when ``ts`` is before 00:00 UTC of ``day`` plus ``extra_days`` + 1 days."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    d = F.col(day) if isinstance(day, str) else day
+    cutoff = (F.unix_date(d) + F.lit(extra_days + 1)).cast("long") * F.lit(86400)
+    return F.unix_seconds(t) < cutoff

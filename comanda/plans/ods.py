@@ -65,9 +65,10 @@ def build_ods_sales(sale_sheet: DataFrame) -> DataFrame:
     )
 
 
-def employee_columns(e: DataFrame) -> DataFrame:
+def employee_columns(e: DataFrame, *extra: str) -> DataFrame:
     """Type and translate landed staff rows into the operational employee layout."""
     return e.select(
+        *extra,
         "employee_id",
         _long("branch_id"), _long("role_id"), _long("shift_id"),
         "first_name", "last_name",
