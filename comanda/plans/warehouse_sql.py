@@ -176,8 +176,8 @@ DIM_MENU_ITEM_SQL = _with("SELECT * FROM dim_menu_item")
 FACT_ORDERS_SQL = _with("SELECT * FROM fact_orders")
 FACT_SALES_SQL = _with("SELECT * FROM fact_sales")
 
-MART_SALES_SQL = _with(f"""
-, monthly AS (
+MART_SALES_CTES = f"""
+, sales_monthly AS (
   SELECT d."year", d.month_number, d.month_name, d.quarter_number, d.quarter_name, r.branch_name,
     sum(f.gross_revenue) monthly_gross_revenue, sum(f.net_revenue) monthly_net_revenue,
     sum(f.gross_profit) monthly_gross_profit, sum(f.quantity_sold) monthly_quantity_sold,
@@ -188,7 +188,7 @@ MART_SALES_SQL = _with(f"""
   LEFT JOIN dim_date d ON d.date_key = f.date_key
   LEFT JOIN dim_restaurant r ON r.restaurant_key = f.restaurant_key
   GROUP BY ALL),
-win AS (
+sales_win AS (
   SELECT *,
     sum(monthly_net_revenue) OVER (PARTITION BY branch_name ORDER BY "year" NULLS FIRST,
       month_number NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) running_total_revenue,
@@ -197,17 +197,20 @@ win AS (
     rank() OVER (PARTITION BY "year", month_number ORDER BY monthly_net_revenue DESC NULLS LAST)
       branch_revenue_rank,
     percent_rank() OVER (ORDER BY monthly_net_revenue ASC NULLS FIRST) pr
-  FROM monthly)
+  FROM sales_monthly),
+mart_sales AS (
 SELECT "year", month_number, month_name, quarter_number, quarter_name, branch_name,
   monthly_gross_revenue, monthly_net_revenue, monthly_gross_profit, monthly_quantity_sold,
   monthly_transaction_count, avg_gross_margin_pct, running_total_revenue, prev_month_revenue,
   {half_up(f"({cents('monthly_net_revenue')} - {cents('prev_month_revenue')}) * 100", cents('prev_month_revenue'), 2, 'DECIMAL(20,2)')}
     mom_growth_pct,
   branch_revenue_rank, round_even(pr * 10000, 0) / 10000 revenue_percentile
-FROM win""")
+FROM sales_win)"""
 
-MART_OPERATIONS_SQL = _with(f"""
-, daily AS (
+MART_SALES_SQL = _with(MART_SALES_CTES + "\nSELECT * FROM mart_sales")
+
+MART_OPERATIONS_CTES = f"""
+, ops_daily AS (
   SELECT d.full_date, d."year", d.month_number, d.month_name, d.week_of_year, d.day_name, d.is_weekend,
     r.branch_name, count(f.order_id) daily_order_count, sum(f.subtotal) daily_revenue,
     {half_up('sum(f.preparation_time_min)', 'count(f.preparation_time_min)', 4, 'DECIMAL(24,4)')}
@@ -218,25 +221,28 @@ MART_OPERATIONS_SQL = _with(f"""
   LEFT JOIN dim_date d ON d.date_key = f.date_key
   LEFT JOIN dim_restaurant r ON r.restaurant_key = f.restaurant_key
   GROUP BY ALL),
-win AS (
+ops_win AS (
   SELECT *,
     sum(daily_order_count) OVER w7 s7, count(daily_order_count) OVER w7 c7,
     sum(CAST(avg_prep_time_min * 10000 AS HUGEINT)) OVER w7 p7, count(avg_prep_time_min) OVER w7 pc7,
     sum(daily_order_count) OVER (PARTITION BY branch_name ORDER BY full_date NULLS FIRST
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) running_total_orders,
     rank() OVER (PARTITION BY full_date ORDER BY daily_revenue DESC NULLS LAST) daily_revenue_rank
-  FROM daily
+  FROM ops_daily
   WINDOW w7 AS (PARTITION BY branch_name ORDER BY full_date NULLS FIRST
-                ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+                ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+mart_operations AS (
 SELECT full_date, "year", month_number, month_name, week_of_year, day_name, is_weekend, branch_name,
   daily_order_count, daily_revenue, avg_prep_time_min, cancelled_orders, delivered_orders,
   {half_up('s7', 'c7', 2, 'DECIMAL(24,2)')} orders_7day_moving_avg,
   running_total_orders, daily_revenue_rank,
   {half_up('p7', 'pc7 * 10000', 2, 'DECIMAL(28,2)')} prep_time_7day_moving_avg
-FROM win""")
+FROM ops_win)"""
+
+MART_OPERATIONS_SQL = _with(MART_OPERATIONS_CTES + "\nSELECT * FROM mart_operations")
 
-MART_HR_SQL = _with(f"""
-, per_emp AS (
+MART_HR_CTES = f"""
+, hr_per_emp AS (
   SELECT e.employee_id, e.full_name, e.role_name, e.shift_name, e.branch_name, e.hire_date,
     e.base_salary, e.years_experience,
     count(f.order_id) total_orders_handled, sum(f.subtotal) total_revenue_generated,
@@ -249,7 +255,7 @@ MART_HR_SQL = _with(f"""
       delivery_success_rate_pct
   FROM fact_orders f LEFT JOIN dim_employee e ON e.employee_key = f.employee_key
   GROUP BY ALL),
-win AS (
+hr_win AS (
   SELECT *,
     rank() OVER (PARTITION BY branch_name ORDER BY total_revenue_generated DESC NULLS LAST) revenue_rank_in_branch,
     rank() OVER (PARTITION BY branch_name ORDER BY total_orders_handled DESC NULLS LAST) orders_rank_in_branch,
@@ -258,7 +264,8 @@ win AS (
     ntile(4) OVER (ORDER BY total_revenue_generated DESC NULLS LAST, employee_id ASC NULLS FIRST) q,
     sum({cents('total_revenue_generated')}) OVER (PARTITION BY branch_name) bsum,
     count(total_revenue_generated) OVER (PARTITION BY branch_name) bcnt
-  FROM per_emp)
+  FROM hr_per_emp),
+mart_hr AS (
 SELECT employee_id, full_name, role_name, shift_name, branch_name, hire_date, base_salary,
   years_experience, total_orders_handled, total_revenue_generated, avg_order_value, avg_prep_time_min,
   cancellation_rate_pct, delivery_success_rate_pct, revenue_rank_in_branch, orders_rank_in_branch,
@@ -268,4 +275,6 @@ SELECT employee_id, full_name, role_name, shift_name, branch_name, hire_date, ba
   {half_up('bsum', 'bcnt', 0, 'DECIMAL(38,0)')} * CAST(0.01 AS DECIMAL(3,2)) branch_avg_revenue,
   {half_up(f"{cents('total_revenue_generated')} * bcnt - bsum", 'bcnt', 0, 'DECIMAL(38,0)')}
     * CAST(0.01 AS DECIMAL(3,2)) revenue_vs_branch_avg
-FROM win""")
+FROM hr_win)"""
+
+MART_HR_SQL = _with(MART_HR_CTES + "\nSELECT * FROM mart_hr")
