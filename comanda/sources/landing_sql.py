@@ -46,6 +46,9 @@ def _sheet_types(spec) -> list[tuple[str, str]]:
     types = dict((n, t.simpleString()) for n, t in spec.columns)
     names = ["src_file", "src_row", *[n for n in spec.column_names if n != "loaded_at"]]
     if spec is STAFF:
-        names.insert(names.index("first_name"), "fk_branch_id")
+        names.insert(names.index("branch_name") + 1, "fk_branch_id")
     types.update({"src_file": "string", "src_row": "int", "fk_branch_id": "int"})
     return [(n, types[n]) for n in names] + [("loaded_at", "timestamp")]
+
+
+PROFILE_LANDING_SQL = profile_sql({spec.table: _sheet_types(spec) for spec in SHEETS})
