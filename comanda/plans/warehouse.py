@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comanda.operators.session import checkpoint_dir
 from comanda.plans import dimensions, marts, ods
 from comanda.sources.sheets import ORDERS, SALES, STAFF, land, read_sheet_table
 
@@ -62,6 +63,16 @@ class Warehouse:
     def ods_employees(self) -> DataFrame:
         return ods.build_ods_employees(self.staff_sheet)
 
+    @cached_property
+    def shared_ods_orders(self) -> DataFrame:
+        """ODS orders materialised once in the shared checkpoint folder.
+
+        Two dimensions and the order fact all read the current orders; storing
+        them once saves recomputing the latest-version shuffle for each reader.
+        """
+        checkpoint_dir(self.spark)
+        return self.ods_orders.checkpoint(eager=True)
+
     # Dimensions and facts.
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -69,7 +80,7 @@ class Warehouse:
 
     @cached_property
     def dim_restaurant(self) -> DataFrame:
-        return dimensions.build_dim_restaurant(self.ods_orders)
+        return dimensions.build_dim_restaurant(self.shared_ods_orders)
 
     @cached_property
     def dim_employee(self) -> DataFrame:
@@ -77,12 +88,12 @@ class Warehouse:
 
     @cached_property
     def dim_menu_item(self) -> DataFrame:
-        return dimensions.build_dim_menu_item(self.ods_orders)
+        return dimensions.build_dim_menu_item(self.shared_ods_orders)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
         return dimensions.build_fact_orders(
-            self.ods_orders, self.dim_date, self.dim_restaurant, self.dim_employee, self.dim_menu_item
+            self.shared_ods_orders, self.dim_date, self.dim_restaurant, self.dim_employee, self.dim_menu_item
         )
 
     @cached_property
