@@ -41,7 +41,7 @@ def unseen_rows(
     first = first_per_key(batch, key, order)
     if existing is None:
         return first
-    return first.join(existing.select(key), key, "left_anti")
+    return first.join(existing.select(key), key, "left_anti").select(*first.columns)
 
 
 def append_unseen(spark: SparkSession, batch: DataFrame, key: str, target: str) -> int:

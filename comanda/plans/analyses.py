@@ -467,14 +467,22 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str, accuracy: int
     )
 
 
-def approx_distinct_orders(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct order ids landed per branch and month, across repeats and re-deliveries."""
+def approx_distinct_orders(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct order ids landed per branch and month, across repeats and re-deliveries.
+
+    Uses a mergeable HLL sketch per group: small groups are counted exactly
+    (the sketch keeps a list of hashes until it fills), large ones with a
+    relative standard error of about 1.04 / sqrt(2 ** lg_config_k), 0.8% by
+    default, so the 5% bound sits beyond six standard errors.  No distinct ids
+    are shuffled, only one fixed-size sketch per group and partition.
+    """
     rows = _landed(spark, folder, ORDERS).withColumn("__day", parse_date_text("order_date"))
     return rows.groupBy(
         F.col("branch_id").cast(LongType()).alias("branch_id"),
         F.year("__day").alias("year"), F.month("__day").alias("month"),
     ).agg(
         F.count(F.lit(1)).alias("landed_rows"),
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("distinct_orders_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).cast("double")
+        .alias("distinct_orders_est"),
     )
 
