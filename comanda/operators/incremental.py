@@ -8,7 +8,8 @@ plus a write:
 * ``merge_latest`` keeps the latest landing per key across the stored rows and
   a delivery.  The stored table is partitioned by a hash bucket of the key, so
   a merge reads and rewrites only the buckets the delivery touches (dynamic
-  partition overwrite) after cutting the lineage with a reliable checkpoint.
+  partition overwrite) after storing the merged buckets once in the shared
+  checkpoint folder, so the write never reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.operators.current import DELIVERY_ORDER, first_per_key, latest_per_key
-from comanda.operators.session import checkpoint_dir
+from comanda.operators.session import materialize
 
 BUCKET = "key_bucket"
 
@@ -66,13 +67,12 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, key: str, target: str, buckets: int = 64) -> None:
     """Merge a delivery into the bucketed current table at ``target``, rewriting touched buckets only."""
-    checkpoint_dir(spark)
     staged = with_bucket(batch, key, buckets)
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]  # at most `buckets` values
     current = read_if_exists(spark, target)
     if current is not None:
         current = current.where(F.col(BUCKET).isin(touched))
-    merged = merge_latest(current, staged, key).checkpoint(eager=True)
+    merged = materialize(merge_latest(current, staged, key))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -4,7 +4,7 @@ A window with no ``partitionBy`` sends every row to one task.  Instead the rows
 are range-partitioned on the ordering (plus a hash tie-breaker, so that even a
 key repeated millions of times is split across tasks), sorted within each
 partition, tagged with their partition and in-partition position, and
-checkpointed to the shared checkpoint folder so the tagging cannot change
+stored once under the shared checkpoint folder so the tagging cannot change
 between the passes that read it.  Each partition's starting offset comes from a
 tiny per-partition count and is broadcast back; the number of a row is its
 partition offset plus its position.
@@ -17,25 +17,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comanda.operators.session import checkpoint_dir, shuffle_partitions
+from comanda.operators.session import materialize, shuffle_partitions
 
 _PART, _POS, _TIE, _OFFSET, _COUNT = "__part", "__pos", "__tie", "__offset", "__count"
 
 
 def _tagged(df: DataFrame, order_by: Sequence[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
     tie = F.xxhash64(*[F.col(c) for c in df.columns])
     ordering = [*order_by, F.col(_TIE)]
-    return (
+    tagged = (
         df.withColumn(_TIE, tie)
         .repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    return materialize(tagged)
 
 
 def _offsets(tagged: DataFrame) -> DataFrame:

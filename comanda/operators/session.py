@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class CheckpointDirMissing(RuntimeError):
@@ -46,3 +46,19 @@ def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
         return max(1, int(value))
     except ValueError:
         return default
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` reliably in the shared checkpoint folder and return the stored copy.
+
+    Cuts the lineage so later passes read exactly the rows computed once.  An
+    eager ``checkpoint()`` alone computes the plan twice (once to count, once
+    to save), so the rows are cached (memory, spilling to disk) for the
+    duration of the save and released afterwards.  The checkpoint survives the
+    loss of any executor; the cache is only a shortcut.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return stored

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comanda.operators.session import checkpoint_dir
+from comanda.operators.session import materialize
 from comanda.plans import dimensions, marts, ods
 from comanda.sources.sheets import ORDERS, SALES, STAFF, land, read_sheet_table
 
@@ -70,8 +70,7 @@ class Warehouse:
         Two dimensions and the order fact all read the current orders; storing
         them once saves recomputing the latest-version shuffle for each reader.
         """
-        checkpoint_dir(self.spark)
-        return self.ods_orders.checkpoint(eager=True)
+        return materialize(self.ods_orders)
 
     # Dimensions and facts.
     @cached_property

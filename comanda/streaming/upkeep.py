@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from comanda.functions.dates import before_day_end, parse_date_text
 from comanda.operators.current import latest_per_key
 from comanda.operators.incremental import BUCKET, read_if_exists, with_bucket
-from comanda.operators.session import checkpoint_dir
+from comanda.operators.session import materialize
 from comanda.sources.sheets import SheetSpec, land_with_source
 
 
@@ -81,15 +81,14 @@ class KeyedUpkeep:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of sheet rows (``foreachBatch`` callback)."""
         spark = batch.sparkSession
-        checkpoint_dir(spark)
-        rows = with_bucket(self.on_time(batch), self.spec.key, self.buckets).checkpoint(eager=True)
+        rows = materialize(with_bucket(self.on_time(batch), self.spec.key, self.buckets))
         if rows.isEmpty():
             return
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         stored = read_if_exists(spark, self.state_path)
         before = stored.where(F.col(BUCKET).isin(touched)) if stored is not None else None
-        merged = latest_per_key(rows if before is None else before.unionByName(rows),
-                                self.spec.key).checkpoint(eager=True)
+        merged = materialize(latest_per_key(rows if before is None else before.unionByName(rows),
+                                            self.spec.key))
         replaced = (
             before.join(rows.select(self.spec.key).distinct(), self.spec.key, "left_semi")
             if before is not None else rows.limit(0)
