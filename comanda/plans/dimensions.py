@@ -164,6 +164,11 @@ def build_fact_orders(
     return number_rows(facts, [F.col("order_id").asc_nulls_first(), *ties], "order_key")
 
 
+def gross_profit() -> F.Column:
+    """Net revenue minus production cost, rounded to cents; NULL if either is NULL."""
+    return F.round(F.col("net_revenue") - F.col("production_cost"), 2).try_cast(DecimalType(10, 2))
+
+
 def build_fact_sales(
     ods_sales: DataFrame, dim_date: DataFrame, dim_restaurant: DataFrame, dim_menu_item: DataFrame
 ) -> DataFrame:
@@ -183,11 +188,10 @@ def build_fact_sales(
         .join(restaurants, s["branch_id"] == restaurants["__branch"], "left")
         .join(menu, s["product_id"] == menu["__product"], "left")
     )
-    profit = F.round(F.col("net_revenue") - F.col("production_cost"), 2).try_cast(DecimalType(10, 2))
     facts = joined.select(
         "date_key", "restaurant_key", "menu_item_key", "sale_id", "order_id", "quantity_sold",
         "unit_price", "discount_pct", "gross_revenue", "net_revenue", "production_cost",
-        profit.alias("gross_profit"), "kpi_gross_margin_pct", "kpi_net_revenue", "kpi_avg_ticket",
+        gross_profit().alias("gross_profit"), "kpi_gross_margin_pct", "kpi_net_revenue", "kpi_avg_ticket",
         "payment_method", "channel_name", "loaded_at",
     )
     ties = [F.col(c).asc_nulls_first() for c in ("restaurant_key", "menu_item_key")]

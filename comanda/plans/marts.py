@@ -35,13 +35,18 @@ def sales_by_month(fact_sales: DataFrame, dim_date: DataFrame, dim_restaurant: D
             "date_key", "restaurant_key", "sale_id", "gross_revenue", "net_revenue",
             "gross_profit", "quantity_sold", "kpi_gross_margin_pct",
         )
-        .join(_calendar(dim_date, "year", "month_number", "month_name", "quarter_number", "quarter_name"),
-              "date_key", "left")
+        .join(_calendar(dim_date, *SALES_MONTH_KEYS[:-1]), "date_key", "left")
         .join(_branches(dim_restaurant), "restaurant_key", "left")
     )
-    return s.groupBy(
-        "year", "month_number", "month_name", "quarter_number", "quarter_name", "branch_name"
-    ).agg(
+    return aggregate_sales_month(s)
+
+
+SALES_MONTH_KEYS = ("year", "month_number", "month_name", "quarter_number", "quarter_name", "branch_name")
+
+
+def aggregate_sales_month(star: DataFrame) -> DataFrame:
+    """Per (month, branch name) sums, count and mean margin of sale rows joined to their dimensions."""
+    return star.groupBy(*SALES_MONTH_KEYS).agg(
         F.sum("gross_revenue").alias("monthly_gross_revenue"),
         F.sum("net_revenue").alias("monthly_net_revenue"),
         F.sum("gross_profit").alias("monthly_gross_profit"),
@@ -53,7 +58,11 @@ def sales_by_month(fact_sales: DataFrame, dim_date: DataFrame, dim_restaurant: D
 
 def build_mart_sales(fact_sales: DataFrame, dim_date: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
     """Monthly branch report: running totals, previous-month growth, rank and percentile."""
-    m = sales_by_month(fact_sales, dim_date, dim_restaurant)
+    return mart_sales_windows(sales_by_month(fact_sales, dim_date, dim_restaurant))
+
+
+def mart_sales_windows(m: DataFrame) -> DataFrame:
+    """The monthly sales report from its per-branch-month aggregates."""
     by_month = Window.partitionBy("branch_name").orderBy(
         F.col("year").asc_nulls_first(), F.col("month_number").asc_nulls_first()
     )
@@ -84,14 +93,19 @@ def orders_by_day(fact_orders: DataFrame, dim_date: DataFrame, dim_restaurant: D
         fact_orders.select(
             "date_key", "restaurant_key", "order_id", "subtotal", "preparation_time_min", "order_status"
         )
-        .join(_calendar(dim_date, "full_date", "year", "month_number", "month_name", "week_of_year",
-                        "day_name", "is_weekend"), "date_key", "left")
+        .join(_calendar(dim_date, *DAY_KEYS[:-1]), "date_key", "left")
         .join(_branches(dim_restaurant), "restaurant_key", "left")
     )
-    return o.groupBy(
-        "full_date", "year", "month_number", "month_name", "week_of_year", "day_name", "is_weekend",
-        "branch_name",
-    ).agg(
+    return aggregate_orders_day(o)
+
+
+DAY_KEYS = ("full_date", "year", "month_number", "month_name", "week_of_year", "day_name", "is_weekend",
+            "branch_name")
+
+
+def aggregate_orders_day(star: DataFrame) -> DataFrame:
+    """Per (day, branch name) counts, revenue, mean preparation time and status counts."""
+    return star.groupBy(*DAY_KEYS).agg(
         F.count("order_id").alias("daily_order_count"),
         F.sum("subtotal").alias("daily_revenue"),
         F.avg(F.col("preparation_time_min").cast(DecimalType(20, 0))).alias("avg_prep_time_min"),
@@ -104,7 +118,11 @@ def build_mart_operations(
     fact_orders: DataFrame, dim_date: DataFrame, dim_restaurant: DataFrame
 ) -> DataFrame:
     """Daily branch report: counts, revenue, prep time, 7-row moving averages, ranks."""
-    d = orders_by_day(fact_orders, dim_date, dim_restaurant)
+    return mart_operations_windows(orders_by_day(fact_orders, dim_date, dim_restaurant))
+
+
+def mart_operations_windows(d: DataFrame) -> DataFrame:
+    """The daily operations report from its per-branch-day aggregates."""
     by_day = Window.partitionBy("branch_name").orderBy(F.col("full_date").asc_nulls_first())
     last7 = by_day.rowsBetween(-6, Window.currentRow)
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -122,7 +140,7 @@ def build_mart_operations(
     )
 
 
-_EMPLOYEE_ATTRS = (
+EMPLOYEE_ATTRS = (
     "employee_id", "full_name", "role_name", "shift_name", "branch_name", "hire_date",
     "base_salary", "years_experience",
 )
@@ -130,12 +148,17 @@ _EMPLOYEE_ATTRS = (
 
 def orders_by_employee(fact_orders: DataFrame, dim_employee: DataFrame) -> DataFrame:
     """Per-employee order aggregates; orders without an employee form one NULL row."""
-    staff = broadcast_if_small(dim_employee.select("employee_key", *_EMPLOYEE_ATTRS))
+    staff = broadcast_if_small(dim_employee.select("employee_key", *EMPLOYEE_ATTRS))
     o = fact_orders.select(
         "employee_key", "order_id", "subtotal", "preparation_time_min", "order_status"
     ).join(staff, "employee_key", "left")
+    return aggregate_employee(o)
+
+
+def aggregate_employee(star: DataFrame) -> DataFrame:
+    """Per-employee counts, revenue, means and status rates of order rows joined to their employee."""
     orders = F.count("order_id")
-    return o.groupBy(*_EMPLOYEE_ATTRS).agg(
+    return star.groupBy(*EMPLOYEE_ATTRS).agg(
         orders.alias("total_orders_handled"),
         F.sum("subtotal").alias("total_revenue_generated"),
         F.avg("subtotal").alias("avg_order_value"),
@@ -147,7 +170,11 @@ def orders_by_employee(fact_orders: DataFrame, dim_employee: DataFrame) -> DataF
 
 def build_mart_hr(fact_orders: DataFrame, dim_employee: DataFrame) -> DataFrame:
     """Employee report: ranks within home branch, top performer, quartile, branch comparison."""
-    e = orders_by_employee(fact_orders, dim_employee)
+    return mart_hr_windows(orders_by_employee(fact_orders, dim_employee))
+
+
+def mart_hr_windows(e: DataFrame) -> DataFrame:
+    """The employee report from its per-employee aggregates."""
     revenue = F.col("total_revenue_generated")
     # Windows within a branch run over that branch's staff, not its orders.
     branch = Window.partitionBy("branch_name")
@@ -171,7 +198,7 @@ def build_mart_hr(fact_orders: DataFrame, dim_employee: DataFrame) -> DataFrame:
     for i, text in enumerate(QUARTILE_LABELS[1:], start=2):
         label = label.when(F.col("__quartile") == i, text)
     return quartered.select(
-        *_EMPLOYEE_ATTRS, "total_orders_handled", "total_revenue_generated", "avg_order_value",
+        *EMPLOYEE_ATTRS, "total_orders_handled", "total_revenue_generated", "avg_order_value",
         "avg_prep_time_min", "cancellation_rate_pct", "delivery_success_rate_pct",
         "revenue_rank_in_branch", "orders_rank_in_branch", "is_top_performer",
         label.alias("performance_quartile_label"), "branch_avg_revenue", "revenue_vs_branch_avg",

@@ -30,7 +30,11 @@ def current_rows(sheet_rows: DataFrame, spec) -> DataFrame:
 
 def build_ods_orders(order_sheet: DataFrame) -> DataFrame:
     """One row per order id: the latest landed version, typed and translated."""
-    o = current_rows(order_sheet, ORDERS)
+    return order_columns(current_rows(order_sheet, ORDERS))
+
+
+def order_columns(o: DataFrame) -> DataFrame:
+    """Type and translate landed order rows into the operational order layout."""
     return o.select(
         "order_id",
         _long("branch_id"), _long("channel_id"), _long("status_id"), _long("product_id"),
@@ -50,7 +54,11 @@ def build_ods_orders(order_sheet: DataFrame) -> DataFrame:
 
 def build_ods_sales(sale_sheet: DataFrame) -> DataFrame:
     """One row per sale id: the latest landed version, typed and translated."""
-    s = current_rows(sale_sheet, SALES)
+    return sale_columns(current_rows(sale_sheet, SALES))
+
+
+def sale_columns(s: DataFrame) -> DataFrame:
+    """Type and translate landed sale rows into the operational sale layout."""
     return s.select(
         "sale_id", "order_id",
         _long("branch_id"), _long("channel_id"), _long("product_id"), _long("payment_method_id"),
