@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.operators.session import materialize, shuffle_partitions
 
-_PART, _POS, _TIE, _OFFSET, _COUNT = "__part", "__pos", "__tie", "__offset", "__count"
+_PART, _POS, _TIE, _OFFSET = "__part", "__pos", "__tie", "__offset"
 
 
 def _tagged(df: DataFrame, order_by: Sequence[Column], partitions: int | None) -> DataFrame:
@@ -37,28 +37,26 @@ def _tagged(df: DataFrame, order_by: Sequence[Column], partitions: int | None) -
     return materialize(tagged)
 
 
-def _offsets(tagged: DataFrame) -> DataFrame:
-    # One row per non-empty partition, so this window is over a handful of rows.
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
-    running = F.sum(_COUNT).over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0))
-    return counts.select(_PART, (running - F.col(_COUNT)).alias(_OFFSET), _COUNT)
-
-
 def _number(
     df: DataFrame, order_by: Sequence[Column], name: str, partitions: int | None
 ) -> tuple[DataFrame, int]:
     cols = df.columns
     tagged = _tagged(df, order_by, partitions)
-    offsets = _offsets(tagged)
-    # The per-partition counts are tiny; their sum is the table's row count.
-    total = offsets.agg(F.sum(_COUNT)).first()[0] or 0
+    # One count per non-empty partition: at most the partition count, so it is collected.
+    counts = sorted(tuple(r) for r in tagged.groupBy(_PART).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets.append((part, running))
+        running += n
+    spark = df.sparkSession
+    table = spark.createDataFrame(offsets, f"{_PART} int, {_OFFSET} long")
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
     numbered = (
-        tagged.join(F.broadcast(offsets.select(_PART, _OFFSET)), _PART)
+        tagged.join(F.broadcast(table), _PART)
         .withColumn(name, F.col(_OFFSET) + local + F.lit(1))
         .select(name, *cols)
     )
-    return numbered, int(total)
+    return numbered, running
 
 
 def number_rows(

@@ -59,3 +59,27 @@ def test_reader_types_cells_through_the_sheet_layout(spark, scratch):
     typed = {r.src_row: r for r in read_workbook_sheets(spark, scratch, STAFF).collect()}
     assert typed[2].employee_id == "7" and typed[2].branch_id == 3 and typed[2].base_salary is None
     assert typed[4].employee_id == "000000000012" and typed[4].last_name == "Ruiz "
+
+
+def test_file_listing_reads_metadata_and_fails_when_empty(spark, scratch):
+    import pytest
+
+    from comanda.sources.files import file_listing
+    from comanda.sources.sheets import NothingLandedError
+
+    with pytest.raises(NothingLandedError):
+        file_listing(spark, scratch)
+    build_workbook(os.path.join(scratch, "empleados_1.xlsx"))
+    rows = file_listing(spark, scratch).collect()
+    assert [r.file_name for r in rows] == ["empleados_1.xlsx"]
+    assert rows[0].size_kb > 0
+
+
+def test_landing_tables_are_created_typed_and_empty(spark):
+    from comanda.sources.files import create_landing_tables
+
+    create_landing_tables(spark, "landing_test")
+    orders = spark.table("landing_test.stg_orders")
+    assert orders.count() == 0
+    assert dict(orders.dtypes)["unit_price"] == "decimal(10,2)"
+    assert "fk_branch_id" not in spark.table("landing_test.stg_employees").columns
