@@ -27,7 +27,7 @@ from comanda.operators.current import first_per_key
 from comanda.operators.dimension import broadcast_if_small
 from comanda.plans.deliveries import delivery_report
 from comanda.plans.warehouse import Warehouse
-from comanda.sources.sheets import ORDERS, SHEETS, land_with_source
+from comanda.sources.sheets import ORDERS, SALES, SHEETS, land_with_source
 
 # ---------------------------------------------------------------- reconciliation
 
@@ -266,15 +266,51 @@ def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def late_orders(spark: SparkSession, folder: str, max_days: int = 7) -> DataFrame:
-    """Orders whose first landing came more than ``max_days`` after the order date."""
-    first = first_per_key(_landed(spark, folder, ORDERS), "order_id")
-    day = parse_date_text("order_date")
+def late_first_landings(spark: SparkSession, folder: str, spec, max_days: int = 7) -> DataFrame:
+    """Keys whose first landing came more than ``max_days`` after their business date."""
+    first = first_per_key(_landed(spark, folder, spec), spec.key)
+    day = parse_date_text(spec.date_column)
     late = F.datediff(utc_date("loaded_at"), day)
     return first.select(
-        "order_id", day.alias("order_date"), F.col("loaded_at").alias("first_loaded_at"), "src_file",
+        spec.key, day.alias(spec.date_column), F.col("loaded_at").alias("first_loaded_at"), "src_file",
         late.cast(IntegerType()).alias("days_late"),
-    ).where(F.col("order_date").isNotNull() & (F.col("days_late") > max_days))
+    ).where(F.col(spec.date_column).isNotNull() & (F.col("days_late") > max_days))
+
+
+def late_orders(spark: SparkSession, folder: str, max_days: int = 7) -> DataFrame:
+    """Orders whose first landing came more than ``max_days`` after the order date."""
+    return late_first_landings(spark, folder, ORDERS, max_days)
+
+
+def late_sales(spark: SparkSession, folder: str, max_days: int = 7) -> DataFrame:
+    """Sales whose first landing came more than ``max_days`` after the sale date."""
+    return late_first_landings(spark, folder, SALES, max_days)
+
+
+def delivered_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered order revenue against the net revenue of the sales naming those orders.
+
+    Per branch id and month of the order date (NULL when unreadable), over
+    current orders whose status is Delivered.  Sales are first reduced to one
+    row per order id (an order may be named by several sales), so the join is
+    one-to-one on the order id.
+    """
+    wh = Warehouse(spark, folder)
+    sold = wh.ods_sales.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum("net_revenue").alias("__net"), F.count(F.lit(1)).alias("__sales"))
+    delivered = wh.ods_orders.where(F.col("order_status") == "Delivered")
+    joined = delivered.join(sold, "order_id", "left")
+    revenue = F.sum("subtotal")
+    net = F.sum("__net")
+    return joined.groupBy(
+        "branch_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        revenue.alias("delivered_revenue"),
+        F.count_if(F.col("__sales").isNotNull()).alias("sold_orders"),
+        net.alias("sold_net_revenue"),
+        (F.coalesce(revenue, F.lit(0)) - F.coalesce(net, F.lit(0))).cast(DecimalType(21, 2)).alias("revenue_gap"),
+    )
 
 
 def validate_order_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,7 @@ def test_broadcast_if_small_hints_only_small_sides(spark):
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString() or \
         "broadcast" in joined._jdf.queryExecution().optimizedPlan().toString().lower()
     assert broadcast_if_small(big, max_rows=50) is big
+    assert broadcast_if_small(small, max_bytes=100) is small
 
 
 def test_quality_rules_catch_planted_defects(spark):
