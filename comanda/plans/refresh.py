@@ -45,6 +45,12 @@ def _in_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str
     return rows.join(broadcast_if_small(g), cond, how)
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is one of the (non-NULL) values in ``ids``."""
+    i = ids.select(F.col(col).alias("__id"))
+    return rows.join(broadcast_if_small(i), rows[col] == i["__id"], "left_semi")
+
+
 class MartRefresh:
     """Incrementally maintained sales, operations and HR marts under ``state``."""
 
@@ -127,32 +133,35 @@ class MartRefresh:
         return old, new, before, after
 
     def _replace(self, name: str, keys: Sequence[str], touched: DataFrame, fresh_from: DataFrame,
-                 wild: Column | None, aggregate) -> None:
+                 wild: DataFrame | None, aggregate) -> None:
+        """Recompute the aggregate rows of ``touched`` groups and of branch names in ``wild``."""
         groups = touched.select(*keys)
         scope = _in_groups(fresh_from, groups, keys, "left_semi")
         if wild is not None:
             # Rows of re-mapped branch names, plus touched groups of every other name (no row twice).
-            others = fresh_from.where(~F.coalesce(wild, F.lit(False)))
-            scope = fresh_from.where(F.coalesce(wild, F.lit(False))).unionByName(
+            others = _in_groups(fresh_from, wild, ["branch_name"], "left_anti")
+            scope = _in_groups(fresh_from, wild, ["branch_name"], "left_semi").unionByName(
                 _in_groups(others, groups, keys, "left_semi"))
         fresh = aggregate(scope)
         base = self._base(name)
         if base is not None:
             kept = _in_groups(base, groups, keys, "left_anti")
             if wild is not None:
-                kept = kept.where(~F.coalesce(wild, F.lit(False)))
+                kept = _in_groups(kept, wild, ["branch_name"], "left_anti")
             fresh = kept.unionByName(fresh)
         stored = materialize(fresh)
         stored.write.mode("overwrite").parquet(self._path("base", name))
 
     @staticmethod
-    def _moved(before: DataFrame, after: DataFrame, id_col: str, name_col: str) -> list:
-        """Ids whose set of names differs between two pair tables."""
+    def _moved(before: DataFrame, after: DataFrame, id_col: str, name_col: str) -> DataFrame | None:
+        """Non-NULL ids whose set of names differs between two pair tables; None when there are none."""
         cols = [id_col, name_col]
         gone = before.join(after, _null_safe(before, after, cols), "left_anti")
         new = after.join(before, _null_safe(after, before, cols), "left_anti")
-        ids = gone.select(id_col).unionByName(new.select(id_col)).distinct().collect()
-        return [r[0] for r in ids if r[0] is not None]
+        ids = materialize(
+            gone.select(id_col).unionByName(new.select(id_col)).where(F.col(id_col).isNotNull()).distinct()
+        )
+        return None if ids.isEmpty() else ids
 
     def apply(self, order_rows: DataFrame | None = None, sale_rows: DataFrame | None = None,
               staff_rows: DataFrame | None = None) -> None:
@@ -172,24 +181,23 @@ class MartRefresh:
         after = (branches_after, products_after)
 
         # Branch ids whose id/name pairs changed re-map all their rows: recompute their names whole.
+        # Changed ids and names stay distributed tables, joined rather than listed on the driver.
         moved_ids = self._moved(branches_before, branches_after, "branch_id", "branch_name")
         moved_products = self._moved(products_before, products_after, "product_id", "product_name")
-        names = branches_before.unionByName(branches_after).where(F.col("branch_id").isin(moved_ids))
-        wild_names = [r[0] for r in names.select("branch_name").distinct().collect()]
         wild = None
-        if moved_ids:
-            named = [n for n in wild_names if n is not None]
-            wild = F.col("branch_name").isin(named) if named else F.lit(False)
-            if None in wild_names:
-                wild = wild | F.col("branch_name").isNull()
-        remapped = F.col("product_id").isin(moved_products) if moved_products else None
+        if moved_ids is not None:
+            names = _with_ids(branches_before.unionByName(branches_after), moved_ids, "branch_id")
+            wild = materialize(names.select("branch_name").distinct())
+
+        def remapped(rows: DataFrame) -> DataFrame:
+            return _with_ids(rows, moved_products, "product_id")
 
         if sales_after is not None:
             keys = list(marts.SALES_MONTH_KEYS)
             touched = [self._sales_star(v, *dims).select(*keys)
                        for v, dims in ((old_s, before), (new_s, after)) if v is not None]
-            if remapped is not None:
-                touched.append(self._sales_star(sales_after.where(remapped), *after).select(*keys))
+            if moved_products is not None:
+                touched.append(self._sales_star(remapped(sales_after), *after).select(*keys))
             if touched or wild is not None:
                 groups = reduce(DataFrame.unionByName, touched) if touched else \
                     self._sales_star(sales_after.limit(0), *after).select(*keys)
@@ -200,8 +208,8 @@ class MartRefresh:
             keys = list(marts.DAY_KEYS)
             touched = [self._orders_star(v, *dims).select(*keys)
                        for v, dims in ((old_o, before), (new_o, after)) if v is not None]
-            if remapped is not None:
-                touched.append(self._orders_star(orders_after.where(remapped), *after).select(*keys))
+            if moved_products is not None:
+                touched.append(self._orders_star(remapped(orders_after), *after).select(*keys))
             if touched or wild is not None:
                 groups = reduce(DataFrame.unionByName, touched) if touched else \
                     self._orders_star(orders_after.limit(0), *after).select(*keys)
@@ -212,11 +220,12 @@ class MartRefresh:
             touched = [self._staff_star(v, st, *dims).select(*keys)
                        for v, st, dims in ((old_o, staff_before, before), (new_o, staff_after, after))
                        if v is not None]
-            multiplied = [c for c in (remapped, F.col("branch_id").isin(moved_ids) if moved_ids else None)
-                          if c is not None]
-            if multiplied:
-                cond = reduce(lambda a, b: a | b, multiplied)
-                touched.append(self._staff_star(orders_after.where(cond), staff_after, *after).select(*keys))
+            # Orders of re-mapped products or branches repeat per dimension row: their employees change.
+            if moved_products is not None:
+                touched.append(self._staff_star(remapped(orders_after), staff_after, *after).select(*keys))
+            if moved_ids is not None:
+                touched.append(self._staff_star(_with_ids(orders_after, moved_ids, "branch_id"), staff_after,
+                                                *after).select(*keys))
             if staff_rows is not None:
                 # Staff changes move orders between employee rows and the unmatched (NULL) row.
                 for version in (old_e, new_e):
