@@ -85,3 +85,25 @@ def ntile_rows(
         .cast("int")
     )
     return numbered.withColumn(name, bucket).select(*cols, name)
+
+
+def percent_rank_rows(
+    df: DataFrame, column: str, name: str, *, partitions: int | None = None
+) -> DataFrame:
+    """Append ``name`` = PERCENT_RANK() over ``column`` ascending, NULLs first, over the whole table.
+
+    With N rows, a row's rank is the smallest dense position among the rows
+    holding its value (NULLs equal one another), and its percent rank is
+    (rank - 1) / (N - 1), or 0 when N is 1.  The smallest positions come from a
+    grouped ``min``, combined on the map side so a value held by a third of the
+    rows is never sent whole to one task, and are joined back on the value.
+    """
+    cols = df.columns
+    numbered, total = _number(df, [F.col(column).asc_nulls_first()], "__n", partitions)
+    first = numbered.groupBy(F.col(column).alias("__value")).agg(F.min("__n").alias("__rank"))
+    joined = numbered.join(first, numbered[column].eqNullSafe(first["__value"]), "left")
+    ratio = (
+        (F.col("__rank") - 1).cast("double") / F.lit(float(total - 1))
+        if total > 1 else F.lit(0.0)
+    )
+    return joined.select(*cols, ratio.alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from comanda.functions.numeric import growth_percent, percent_of
 from comanda.operators.dimension import broadcast_if_small
-from comanda.operators.numbering import ntile_rows
+from comanda.operators.numbering import ntile_rows, percent_rank_rows
 
 QUARTILE_LABELS = ("Top 25%", "Upper Middle 25%", "Lower Middle 25%", "Bottom 25%")
 
@@ -69,13 +69,11 @@ def mart_sales_windows(m: DataFrame) -> DataFrame:
     in_month = Window.partitionBy("year", "month_number").orderBy(
         F.col("monthly_net_revenue").desc_nulls_last()
     )
-    # Branch-months are bounded by branches times months, whatever the order volume.
-    overall = Window.orderBy(F.col("monthly_net_revenue").asc_nulls_first())
     prev = F.lag("monthly_net_revenue").over(by_month)
     running = F.sum("monthly_net_revenue").over(
         by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return m.select(
+    reported = m.select(
         "year", "month_number", "month_name", "quarter_number", "quarter_name", "branch_name",
         "monthly_gross_revenue", "monthly_net_revenue", "monthly_gross_profit",
         "monthly_quantity_sold", "monthly_transaction_count", "avg_gross_margin_pct",
@@ -83,8 +81,10 @@ def mart_sales_windows(m: DataFrame) -> DataFrame:
         prev.alias("prev_month_revenue"),
         growth_percent(F.col("monthly_net_revenue"), prev).alias("mom_growth_pct"),
         F.rank().over(in_month).alias("branch_revenue_rank"),
-        F.bround(F.percent_rank().over(overall), 4).alias("revenue_percentile"),
     )
+    # The percentile spans every branch-month, so it uses the distributed numbering.
+    ranked = percent_rank_rows(reported, "monthly_net_revenue", "__percentile")
+    return ranked.select(*reported.columns, F.bround("__percentile", 4).alias("revenue_percentile"))
 
 
 def orders_by_day(fact_orders: DataFrame, dim_date: DataFrame, dim_restaurant: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from comanda.operators import quality as q
 from comanda.operators.current import first_per_key, latest_per_key
 from comanda.operators.dimension import broadcast_if_small
-from comanda.operators.numbering import ntile_rows, number_rows
+from comanda.operators.numbering import ntile_rows, number_rows, percent_rank_rows
 
 
 def skewed_rows(spark, n=3000, seed=7):
@@ -57,6 +57,17 @@ def test_ntile_rows_matches_window_ntile(spark):
     assert sizes.value_counts().sort_index().tolist() == [2, 1, 1, 1]
 
 
+def test_percent_rank_rows_matches_window_percent_rank(spark):
+    df = skewed_rows(spark).withColumn("v", F.when(F.col("key") == "hot", F.lit(25)).otherwise(F.col("loaded_at")))
+    got = percent_rank_rows(df, "v", "p", partitions=5)
+    want = df.withColumn("p", F.percent_rank().over(Window.orderBy(F.col("v").asc_nulls_first())))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    nulls = spark.createDataFrame([(None,), (None,), (3,), (1,), (3,)], "v int")
+    assert sorted((r.v, r.p) for r in percent_rank_rows(nulls, "v", "p").collect()
+                  if r.v is not None) == [(1, 0.5), (3, 0.75), (3, 0.75)]
+    assert [r.p for r in percent_rank_rows(spark.range(1), "id", "p").collect()] == [0.0]
+
+
 def test_broadcast_if_small_hints_only_small_sides(spark):
     small = spark.range(10)
     big = spark.range(100)
