@@ -34,9 +34,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise CheckpointDirMissing("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def _run_folder(spark: SparkSession) -> str:
+    """This application's own folder under the checkpoint folder, removed when the application ends."""
+    jvm, sc = spark._jvm, spark.sparkContext
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/comanda-{sc.applicationId}"
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        store.mkdirs(path)
+        store.deleteOnExit(path)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/comanda-{purpose}-{uuid.uuid4().hex}"
+    """A new, unique folder for one run; it lasts as long as the application."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
@@ -62,3 +74,14 @@ def materialize(df: DataFrame) -> DataFrame:
     stored = cached.checkpoint(eager=True)
     cached.unpersist(blocking=False)
     return stored
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a scratch folder and return the written table.
+
+    Cuts the lineage like a checkpoint, but later readers can still prune
+    columns and push filters, and the rows are computed only once.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
