@@ -10,6 +10,7 @@ bytes.  Neighbours with a common prefix of ``LENGTH`` bytes are repeats.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -209,9 +210,20 @@ def _sorted_repeats(contexts: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def repeats(rows: list[tuple]) -> pa.RecordBatch:
-            rows.sort(key=lambda r: r[1:4])
-            found = repeated_strings([r[4] for r in rows])
-            return _table([(r[2], r[3] + a, r[3] + b) for r, at in zip(rows, found) for a, b in _runs(at)], _SPAN)
+            # Of equal contexts only the first can hold a first occurrence, and
+            # strings of different grams differ: both need no sorting.
+            known, different, spans = set(), [], []
+            for row in sorted(rows, key=lambda r: r[1:4]):
+                if row[4] in known:
+                    spans.append((row[2], row[3], row[3] + len(row[4]) - LENGTH))
+                else:
+                    known.add(row[4])
+                    different.append(row)
+            of_gram = Counter(r[0] for r in different)
+            different = [r for r in different if of_gram[r[0]] > 1]
+            found = repeated_strings([r[4] for r in different]) if different else []
+            spans += [(r[2], r[3] + a, r[3] + b) for r, at in zip(different, found) for a, b in _runs(at)]
+            return _table(spans, _SPAN)
 
         rows, held = [], 0
         for batch in batches:
