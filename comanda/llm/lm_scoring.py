@@ -139,25 +139,24 @@ def _encode(docs: DataFrame, words: DataFrame, total: int, kinds: int) -> DataFr
 
 
 def _features(of: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """Weight rows active at every token; ``starts`` are the first tokens of texts."""
+    """Weight rows active at every token besides the bias; ``starts`` are the first tokens of texts."""
     word, kind = of["word"].astype(np.int64), of["is"].astype(np.int64)
     last, one_back, two_back = np.roll(word, 1), np.roll(kind, 1), np.roll(kind, 2)
     # What stands before a text is its neighbour's end, the same for every text.
     last[starts], one_back[starts], two_back[starts] = crc32(END) % HASHED, END_CLASS, END_CLASS
     second = starts[starts + 1 < len(of)] + 1
     two_back[second] = END_CLASS
-    return [
-        np.zeros(len(of), np.int64), OFFSETS[1] + last, OFFSETS[2] + two_back,
-        OFFSETS[3] + CLASSES * two_back + one_back,
-    ]
+    return [OFFSETS[1] + last, OFFSETS[2] + two_back, OFFSETS[3] + CLASSES * two_back + one_back]
 
 
-def _log_softmax(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+def _logits(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+    """Class scores less the greatest one; row 0 of the weights, the bias, is always active."""
     logits = weights[rows[0]]
     for active in rows[1:]:
         logits += weights[active]
+    logits += weights[0]
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return logits
 
 
 def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -169,8 +168,12 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _learn(weights: np.ndarray, squares: np.ndarray, rows: list[np.ndarray], target: np.ndarray) -> None:
     """One gradient step on a batch, each weight with a rate of its own."""
-    error = np.exp(_log_softmax(weights, rows))
+    error = np.exp(_logits(weights, rows))
+    error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(target)), target] -= 1
+    bias = error.sum(axis=0)
+    squares[0] += bias**2
+    weights[0] -= RATE * bias / np.sqrt(squares[0] + 1)
     for active in rows:
         order = np.argsort(active, kind="stable")
         first = np.flatnonzero(np.diff(active[order], prepend=-1))
@@ -252,8 +255,9 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFr
             rows, found = _features(of, starts), np.empty(len(of))
             for at in range(0, len(of), BATCH):
                 part = of["is"][at:at + BATCH]
-                log_p = _log_softmax(weights.value, [r[at:at + BATCH] for r in rows])
-                found[at:at + BATCH] = log_p[np.arange(len(part)), part]
+                logits = _logits(weights.value, [r[at:at + BATCH] for r in rows])
+                chosen = logits[np.arange(len(part)), part]
+                found[at:at + BATCH] = chosen - np.log(np.exp(logits).sum(axis=1))
             outer = np.add.reduceat(found, starts) / np.log(10)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(outer)], [ROW, "outer"])
 
