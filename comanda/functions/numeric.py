@@ -13,9 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
-def round_half_up(col: Column, scale: int, precision: int) -> Column:
-    """Round a decimal half away from zero and fix the result type."""
-    return F.round(col, scale).cast(DecimalType(precision, scale))
+def exact_mean(total: Column, count: Column) -> Column:
+    """Mean of decimals of up to four places, from their sum and count; NULL without values.
+
+    ``avg`` already rounds its result to a few places, so rounding that again
+    can be off in the last one.  This quotient keeps 17.
+    """
+    count = F.when(count != 0, count).cast(DecimalType(12, 0))
+    return F.try_divide(total.cast(DecimalType(22, 4)), count)
+
+
+def rounded_mean(values: str | Column, scale: int, precision: int) -> Column:
+    """Mean of a group's decimals, rounded half away from zero once."""
+    return F.round(exact_mean(F.sum(values), F.count(values)), scale).cast(DecimalType(precision, scale))
 
 
 def percent_of(part: Column, whole: Column, scale: int = 2, precision: int = 20) -> Column:

@@ -22,12 +22,12 @@ from comanda.functions.labels import (
     ROLE_VALUES,
     SHIFT_VALUES,
 )
-from comanda.functions.numeric import money_percent_of, percent_of
+from comanda.functions.numeric import money_percent_of, percent_of, rounded_mean
 from comanda.operators.current import first_per_key
 from comanda.operators.dimension import broadcast_if_small
 from comanda.plans.deliveries import delivery_report
 from comanda.plans.warehouse import Warehouse
-from comanda.sources.sheets import ORDERS, SALES, SHEETS, land_with_source
+from comanda.sources.sheets import ORDERS, SALES, SHEETS, data_rows, land_with_source, read_sheet_table
 
 # ---------------------------------------------------------------- reconciliation
 
@@ -188,8 +188,10 @@ def duplicate_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys landed more than once, with how many distinct versions they carry."""
     parts = []
     for spec in SHEETS:
-        rows = _landed(spark, folder, spec)
-        content = [c for c in spec.column_names if c != "loaded_at"]
+        rows = data_rows(read_sheet_table(spark, folder, spec), spec)
+        # Also the columns that landing drops: two versions may differ only there.
+        content = [*spec.column_names, *spec.dropped]
+        content.remove("loaded_at")
         parts.append(
             rows.groupBy(F.col(spec.key).alias("key_value"))
             .agg(
@@ -327,10 +329,10 @@ def staff_kpi_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     return e.groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.sum("annual_absence_days").alias("total_absence_days"),
-        F.round(F.avg("customer_rating"), 4).cast(DecimalType(7, 4)).alias("avg_customer_rating"),
-        F.round(F.avg("kpi_productivity"), 2).cast(DecimalType(14, 2)).alias("avg_kpi_productivity"),
-        F.round(F.avg("kpi_satisfaction"), 4).cast(DecimalType(7, 4)).alias("avg_kpi_satisfaction"),
-        F.round(F.avg("kpi_attendance_pct"), 2).cast(DecimalType(9, 2)).alias("avg_kpi_attendance_pct"),
+        rounded_mean("customer_rating", 4, 7).alias("avg_customer_rating"),
+        rounded_mean("kpi_productivity", 2, 14).alias("avg_kpi_productivity"),
+        rounded_mean("kpi_satisfaction", 4, 7).alias("avg_kpi_satisfaction"),
+        rounded_mean("kpi_attendance_pct", 2, 9).alias("avg_kpi_attendance_pct"),
     )
 
 
@@ -339,7 +341,7 @@ def employee_roster_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     e = Warehouse(spark, folder).ods_employees
     return e.groupBy("branch_id", "branch_name", "role_name", "shift_name").agg(
         F.count(F.lit(1)).alias("headcount"),
-        F.round(F.avg("base_salary"), 2).cast(DecimalType(14, 2)).alias("avg_base_salary"),
+        rounded_mean("base_salary", 2, 14).alias("avg_base_salary"),
     )
 
 

@@ -22,6 +22,7 @@ from comanda.functions.labels import (
 from comanda.operators import quality as q
 from comanda.plans.marts import QUARTILE_LABELS
 from comanda.plans.warehouse import Warehouse
+from comanda.sources.sheets import SHEETS, read_sheet_table
 
 CALENDAR_YEARS = (2022, 2023, 2024, 2025)
 
@@ -158,14 +159,24 @@ def quality_audit_log(spark: SparkSession, folder: str, run_id: str | None = Non
                       checked_at: dt.datetime | None = None) -> DataFrame:
     """One quality run stamped for the audit history.
 
-    By default the run is named after the latest load time it checked, so the
-    same data checked twice is recognised as the same run.
+    By default the run is named after the latest load times of the three
+    sheets, so the same data checked twice is recognised as the same run, and a
+    delivery of any sheet makes a new one.
     """
     wh = Warehouse(spark, folder)
     report = suite_report(spark, wh)
     if run_id is None or checked_at is None:
-        latest = wh.order_sheet.agg(F.max("loaded_at")).first()[0]
-        latest = latest or dt.datetime(1970, 1, 1)
-        run_id = run_id or f"quality-{latest:%Y%m%dT%H%M%S}"
+        latest = [
+            read_sheet_table(spark, folder, spec).agg(F.max("loaded_at")).first()[0] or dt.datetime(1970, 1, 1)
+            for spec in SHEETS
+        ]
+        run_id = run_id or "-".join(["quality", *[f"{t:%Y%m%dT%H%M%S}" for t in latest]])
         checked_at = checked_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return stamp_run(report, run_id, checked_at)
+
+
+def checked_run(spark: SparkSession, folder: str, history_path: str) -> None:
+    """Nightly gate: store the quality report in the audit history, then fail if a rule failed."""
+    report = quality_audit_log(spark, folder)
+    append_audit(spark, report, history_path)
+    q.raise_on_failure(report)

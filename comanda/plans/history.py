@@ -61,7 +61,7 @@ def employee_history(snapshots: DataFrame) -> DataFrame:
         "base_salary", F.col("snapshot_date").alias("valid_from"),
         F.coalesce(nxt, F.lit(OPEN_END)).alias("valid_to"),
         F.when(nxt.isNull(), 1).otherwise(0).cast(IntegerType()).alias("is_current"),
-    )
+    ).where("valid_from < valid_to")
     keyed = number_rows(history, [F.col("valid_from").asc(), F.col("employee_id").asc()], "employee_key")
     return keyed.select(*HISTORY_COLUMNS)
 
@@ -77,7 +77,9 @@ def apply_employee_snapshot(history: DataFrame | None, snapshot: DataFrame, as_o
     New employees open a version; a changed tracked value closes the open
     version at ``as_of`` and opens a new one; employees missing from the
     snapshot stay open.  Existing keys are kept and new versions are numbered
-    after the largest one, by employee id.  Re-applying a snapshot changes nothing.
+    after the largest one, by employee id.  Re-applying a snapshot changes
+    nothing, nor does one older than the last change; of two changes on one day
+    the later one stays.
     """
     snap = snapshot.select("employee_id", *TRACKED)
     day = F.lit(as_of).cast(DateType())
@@ -87,6 +89,9 @@ def apply_employee_snapshot(history: DataFrame | None, snapshot: DataFrame, as_o
                                         "branch_id bigint, branch_name string, role_name string, "
                                         "shift_name string, base_salary decimal(10,2), valid_from date, "
                                         "valid_to date, is_current int")
+    last = history.agg(F.max("valid_from")).first()[0]
+    if last is not None and as_of < last:
+        return history
     closed = history.where(F.col("is_current") == 0)
     open_ = history.where(F.col("is_current") == 1)
     o, s = open_.alias("o"), snap.alias("s")
@@ -97,7 +102,7 @@ def apply_employee_snapshot(history: DataFrame | None, snapshot: DataFrame, as_o
     changed = joined.where(F.col("o.employee_id").isNotNull() & F.col("s.employee_id").isNotNull() & ~same)
     closing = changed.select("o.*").withColumns({
         "valid_to": day, "is_current": F.lit(0).cast(IntegerType()),
-    })
+    }).where("valid_from < valid_to")
     opening = joined.where(F.col("s.employee_id").isNotNull() & (F.col("o.employee_id").isNull() | ~same)) \
         .select("s.*").select(
             "employee_id", "full_name", F.col("branch_id").cast(LongType()).alias("branch_id"),
@@ -139,7 +144,7 @@ def branch_history(ods_orders: DataFrame) -> DataFrame:
         "branch_id", "branch_name", F.col("order_date").alias("valid_from"),
         F.coalesce(nxt, F.lit(OPEN_END)).alias("valid_to"),
         F.when(nxt.isNull(), 1).otherwise(0).cast(IntegerType()).alias("is_current"),
-    )
+    ).where("valid_from < valid_to")
     keyed = number_rows(history, [F.col("valid_from").asc(), F.col("branch_id").asc()], "restaurant_key")
     return keyed.select("restaurant_key", "branch_id", "branch_name", "valid_from", "valid_to", "is_current")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from comanda.functions.numeric import growth_percent, percent_of
+from comanda.functions.numeric import exact_mean, growth_percent, percent_of
 from comanda.operators.dimension import broadcast_if_small
 from comanda.operators.numbering import ntile_rows, percent_rank_rows
 
@@ -181,7 +181,7 @@ def mart_hr_windows(e: DataFrame) -> DataFrame:
     by_revenue = branch.orderBy(revenue.desc_nulls_last())
     by_orders = branch.orderBy(F.col("total_orders_handled").desc_nulls_last())
     first = branch.orderBy(revenue.desc_nulls_last(), F.col("employee_id").asc_nulls_first())
-    mean = F.avg(revenue).over(branch)
+    mean = exact_mean(F.sum(revenue).over(branch), F.count(revenue).over(branch))
     ranked = e.select(
         *e.columns,
         F.rank().over(by_revenue).alias("revenue_rank_in_branch"),

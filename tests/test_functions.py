@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.dates import before_day_end, parse_date_text, utc_date
 from comanda.functions.labels import CHANNEL, ORDER_STATUS, SHIFT, translate_label
-from comanda.functions.numeric import growth_percent, percent_of
+from comanda.functions.numeric import growth_percent, percent_of, rounded_mean
 
 
 def test_parse_date_text_accepts_four_layouts_only(spark):
@@ -62,3 +62,11 @@ def test_utc_day_helpers(spark):
     )
     rows = df.select(utc_date("t"), before_day_end("t", "d", 30)).collect()
     assert [tuple(r) for r in rows] == [(dt.date(2022, 1, 31), True), (dt.date(2022, 2, 1), False)]
+
+
+def test_mean_is_rounded_once(spark):
+    # 101 ratings with a mean of 4.00504950...: rounding to six places first would give 4.0051.
+    ratings = [D("4.00")] * 50 + [D("4.01")] * 51
+    df = spark.createDataFrame([(r,) for r in ratings], "rating decimal(3,2)")
+    assert df.agg(rounded_mean("rating", 4, 7)).first()[0] == D("4.0050")
+    assert df.where("rating > 9").agg(rounded_mean("rating", 4, 7)).first()[0] is None

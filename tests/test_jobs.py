@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from comanda.operators.quality import QualityCheckFailed
 from comanda.plans import build, checks
 from comanda.sources import landing
 from comanda.sources.sheets import NothingLandedError, SHEETS, read_sheet_table
@@ -63,3 +64,10 @@ def test_rebuild_gives_the_same_tables(spark, small_dir, scratch):
     assert first == second and len(first) == 15
     again = spark.read.parquet(os.path.join(scratch, "dwh", "fact_orders")).collect()
     assert sorted(map(tuple, facts), key=str) == sorted(map(tuple, again), key=str)
+
+
+def test_failed_rules_fail_the_run_after_its_report_is_stored(spark, small_dir, scratch):
+    history = os.path.join(scratch, "audit")
+    with pytest.raises(QualityCheckFailed):
+        checks.checked_run(spark, small_dir, history)
+    assert spark.read.parquet(history).where("failures > 0").count() > 0

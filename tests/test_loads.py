@@ -61,6 +61,9 @@ def test_snapshots_applied_one_by_one_match_the_batch_history(spark, medium_dir)
     batch = history.scd2_employee_history(spark, medium_dir)
     assert as_set(hist) == as_set(batch)
     assert as_set(replay) == as_set(batch)
+    loaded_at, src_file, day = order[0]
+    first = snaps.where((F.col("loaded_at") == F.lit(loaded_at)) & (F.col("src_file") == src_file))
+    assert as_set(history.apply_employee_snapshot(hist, first, day)) == as_set(batch)
     # Versions of one employee never overlap.
     v = batch.alias("a").join(batch.alias("b"), "employee_id").where(
         (F.col("a.employee_key") < F.col("b.employee_key"))
