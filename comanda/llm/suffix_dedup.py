@@ -10,11 +10,11 @@ bytes.  Neighbours with a common prefix of ``LENGTH`` bytes are repeats.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,9 @@ from comanda.llm.rows import ROW, with_row_id
 from comanda.operators.session import stored
 
 LENGTH, GRAM = 100, 32
-#: Bytes handled at a time; 24 bits of a sort key hold a position among them.
-PIECE = 1 << 22
+#: Longest part of a text handled at a time, and bytes of short texts handled together.
+#: Both fit into the 24 bits of a sort key that hold a position.
+PIECE, JOINED = 1 << 22, 1 << 18
 #: Grams with more occurrences than this are compared string by string across all tasks.
 CROWDED = 20_000
 _MIX = 0x9E3779B97F4A7C15
@@ -38,10 +39,9 @@ def _words(text: np.ndarray) -> np.ndarray:
     return found[: len(text)]
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grams that stand for the strings of a text: their hash, and first and number of strings each stands for."""
-    windows = len(text) - LENGTH + 1
-    if windows < 1:
+def anchors(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grams that stand for the strings of joined texts: their hash, and first and number of strings each stands for."""
+    if len(text) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams, factor = text.astype(np.uint64) + np.uint64(1), _MIX
     for step in (1, 2, 4, 8, 16):  # doubles the gram up to GRAM bytes
@@ -56,9 +56,12 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         width *= 2
     rest = LENGTH - GRAM + 1 - width
     low = np.minimum(low[: len(low) - rest], low[rest:])
-    chosen = (low & np.uint64((1 << 24) - 1)).astype(np.int64)
+    # Strings that run into the next text are none.
+    left = np.repeat(np.cumsum(sizes), sizes)[: len(low)] - np.arange(len(low))
+    inside = np.flatnonzero(left >= LENGTH)
+    chosen = (low[inside] & np.uint64((1 << 24) - 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(chosen, prepend=-1))
-    return grams[chosen[first]].view(np.int64), first, np.diff(first, append=windows)
+    return grams[chosen[first]].view(np.int64), inside[first], np.diff(first, append=len(chosen))
 
 
 def _pieces(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
@@ -118,12 +121,9 @@ def suffix_array(text: np.ndarray, words: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeated_strings(contexts: list[bytes]) -> list[np.ndarray]:
-    """Per context, the positions whose LENGTH bytes also begin earlier, in it or in one before."""
-    text = np.frombuffer(b"".join(contexts), np.uint8)
-    sizes = np.array([len(c) for c in contexts])
-    start = np.cumsum(sizes) - sizes
-    valid = np.arange(len(text)) - np.repeat(start, sizes) <= np.repeat(sizes, sizes) - LENGTH
+def repeated_strings(text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of positions in joined contexts whose LENGTH bytes also begin earlier."""
+    valid = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text)) >= LENGTH
     words = _words(text)
     order = suffix_array(text, words)
     order = order[valid[order]]
@@ -132,18 +132,12 @@ def repeated_strings(contexts: list[bytes]) -> list[np.ndarray]:
         same = same[words[order[same] + depth] == words[order[same - 1] + depth]]
     new = np.ones(len(order), bool)
     new[same] = False
-    first = np.flatnonzero(new)
-    earliest = np.minimum.reduceat(order, first) if len(order) else order
-    repeated = np.zeros(len(text), bool)
-    repeated[order] = True
-    repeated[earliest] = False
-    return [np.flatnonzero(repeated[a: a + n]) for a, n in zip(start, sizes)]
-
-
-def _runs(at: np.ndarray) -> list[tuple[int, int]]:
-    """First and last of each run of consecutive positions."""
-    cut = np.flatnonzero(np.diff(at) != 1)
-    return list(zip(at[np.append(0, cut + 1)].tolist(), at[np.append(cut, len(at) - 1)].tolist())) if len(at) else []
+    repeated = np.zeros(len(text) + 2, np.int8)
+    repeated[order + 1] = 1
+    repeated[np.minimum.reduceat(order, np.flatnonzero(new)) + 1] = 0
+    # No string begins at the end of a context, so runs do not cross contexts.
+    change = np.diff(repeated)
+    return np.flatnonzero(change == 1), np.flatnonzero(change == -1) - 1
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -154,52 +148,50 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def _anchor_table(docs: DataFrame) -> DataFrame:
     """``gram``, ``__row`` and ``run``: first string (upper bits) and number of strings (low 8 bits)."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        rows, at, pieces = zip(*held)
+        sizes = np.array([len(p) for p in pieces])
+        gram, first, count = anchors(np.concatenate(pieces), sizes)
+        ends = np.cumsum(sizes)
+        of = np.searchsorted(ends, first, side="right")
+        first += (np.array(at) - ends + sizes)[of]
+        return pa.RecordBatch.from_arrays([pa.array(gram), pa.array(np.array(rows)[of]), pa.array(first << 8 | count)], ["gram", ROW, "run"])
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for at, piece in _pieces(text.as_py()):
-                    gram, first, count = anchors(piece)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(gram), pa.array(np.full(len(gram), row)), pa.array((first + at) << 8 | count)],
-                        ["gram", ROW, "run"],
-                    )
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-        for found in find(batches):
-            held.append(found)
-            rows += found.num_rows
-            if rows > 200_000:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held, rows = [], 0
+                    held.append((row, at, piece))
+                    size += len(piece)
+                    if size > JOINED:
+                        yield find(held)
+                        held, size = [], 0
         if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            yield find(held)
 
     return docs.select(ROW, "text").mapInArrow(gathered, f"gram long, {ROW} long, run long")
 
 
 _CONTEXT = f"gram long, n long, key long, {ROW} long, at long, context binary"
-_SPAN = pa.schema([(ROW, pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
 
 
 def _contexts(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """The bytes that the strings of each shared gram cover."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([
-            ("gram", pa.int64()), ("n", pa.int64()), ("key", pa.int64()), (ROW, pa.int64()), ("at", pa.int64()),
-            ("context", pa.binary()),
-        ])
         for batch in batches:
-            found = []
-            for key, row, text, runs in zip(*[c.to_pylist() for c in batch.columns]):
-                for r in runs:
-                    at, count = r["run"] >> 8, r["run"] & 255
-                    found.append((r["gram"], r["n"], key, row, at, text[at: at + count + LENGTH - 1]))
-                if len(found) > 50_000:
-                    yield _table(found, schema)
-                    found = []
-            yield _table(found, schema)
+            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                key, row, text, runs = part.columns
+                of = np.repeat(np.arange(part.num_rows), runs.value_lengths().to_numpy())
+                gram, n, run = (runs.flatten().field(c) for c in ("gram", "n", "run"))
+                at, count = run.to_numpy() >> 8, run.to_numpy() & 255
+                texts, ends = text.to_pylist(), at + count + LENGTH - 1
+                context = [texts[i][a:b] for i, a, b in zip(of.tolist(), at.tolist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [gram, n, key.take(pa.array(of)), row.take(pa.array(of)), pa.array(at), pa.array(context, pa.binary())],
+                    ["gram", "n", "key", ROW, "at", "context"],
+                )
 
     runs = shared.groupBy(ROW).agg(F.collect_list(F.struct("gram", "n", "run")).alias("runs"))
     return docs.join(runs, ROW).select("key", ROW, "text", "runs").mapInArrow(cut, _CONTEXT)
@@ -208,36 +200,43 @@ def _contexts(docs: DataFrame, shared: DataFrame) -> DataFrame:
 def _sorted_repeats(contexts: DataFrame) -> DataFrame:
     """Spans of repeated string starts among contexts of the same gram."""
 
+    def repeats(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        gram, row, at, context = (c.combine_chunks() for c in pa.Table.from_batches(held).columns)
+        gram, row, at, size = (c.to_numpy() for c in (gram, row, at, pc.binary_length(context)))
+        # Of equal contexts only the first can hold a first occurrence, and
+        # strings of different grams differ: both need no sorting.
+        name = context.dictionary_encode().indices.to_numpy()
+        new = np.diff(np.maximum.accumulate(name), prepend=-1) > 0
+        first, last = at[~new], (at + size)[~new] - LENGTH
+        different = np.flatnonzero(new)
+        begin = np.flatnonzero(np.append(True, np.diff(gram[different]) != 0))
+        of_gram = np.diff(begin, append=len(different))
+        different = different[np.repeat(of_gram > 1, of_gram)]
+        rows = row[~new]
+        if len(different):
+            text = np.frombuffer(b"".join(context.take(pa.array(different)).to_pylist()), np.uint8)
+            a, b = repeated_strings(text, size[different])
+            ends = np.cumsum(size[different])
+            of = np.searchsorted(ends, a, side="right")
+            shift = (at[different] - ends + size[different])[of]
+            rows = np.append(rows, row[different][of])
+            first, last = np.append(first, a + shift), np.append(last, b + shift)
+        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(first), pa.array(last)], [ROW, "first", "last"])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def repeats(rows: list[tuple]) -> pa.RecordBatch:
-            # Of equal contexts only the first can hold a first occurrence, and
-            # strings of different grams differ: both need no sorting.
-            known, different, spans = set(), [], []
-            for row in sorted(rows, key=lambda r: r[1:4]):
-                if row[4] in known:
-                    spans.append((row[2], row[3], row[3] + len(row[4]) - LENGTH))
-                else:
-                    known.add(row[4])
-                    different.append(row)
-            of_gram = Counter(r[0] for r in different)
-            different = [r for r in different if of_gram[r[0]] > 1]
-            found = repeated_strings([r[4] for r in different]) if different else []
-            spans += [(r[2], r[3] + a, r[3] + b) for r, at in zip(different, found) for a, b in _runs(at)]
-            return _table(spans, _SPAN)
-
-        rows, held = [], 0
+        held = []
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if held > PIECE and row[0] != rows[-1][0]:
-                    yield repeats(rows)
-                    rows, held = [], 0
-                rows.append(row)
-                held += len(row[4])
-        if rows:
-            yield repeats(rows)
+            change = np.flatnonzero(np.diff(batch.column(0).to_numpy()))
+            if len(change):  # all grams but the last are complete
+                yield repeats([*held, batch.slice(0, change[-1] + 1)])
+                held, batch = [], batch.slice(change[-1] + 1)
+            if batch.num_rows:
+                held.append(batch)
+        if held:
+            yield repeats(held)
 
-    grouped = contexts.drop("n").repartition("gram").sortWithinPartitions("gram")
-    return grouped.mapInArrow(search, f"{ROW} long, first long, last long")
+    grouped = contexts.repartition("gram").sortWithinPartitions("gram", "key", ROW, "at")
+    return grouped.select("gram", ROW, "at", "context").mapInArrow(search, f"{ROW} long, first long, last long")
 
 
 def _counted_repeats(contexts: DataFrame) -> DataFrame:
@@ -253,12 +252,17 @@ def _counted_repeats(contexts: DataFrame) -> DataFrame:
                     for key, row, at, context in rows for i in range(len(context) - LENGTH + 1)
                 ], schema)
 
-    found = contexts.select("key", ROW, "at", "context").mapInArrow(strings, f"digest binary, key long, {ROW} long, at long")
+    # Of equal contexts only the first can hold a first occurrence: the others are repeated whole.
     place = F.struct("key", ROW, "at")
+    different = contexts.groupBy("context").agg(F.min(place).alias("earliest"))
+    copies = contexts.join(different, "context").where(place != F.col("earliest")).select(
+        ROW, F.col("at").alias("first"), (F.col("at") + F.octet_length("context") - LENGTH).alias("last")
+    )
+    found = different.select("earliest.*", "context").mapInArrow(strings, f"digest binary, key long, {ROW} long, at long")
     first = found.groupBy("digest").agg(F.min(place).alias("earliest"))
-    return found.join(first, "digest").where(place != F.col("earliest")).select(
+    return copies.union(found.join(first, "digest").where(place != F.col("earliest")).select(
         ROW, F.col("at").alias("first"), F.col("at").alias("last")
-    )
+    ))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
