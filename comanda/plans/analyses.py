@@ -161,8 +161,8 @@ def unmatched_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose dimension lookups failed, per fact table and key (always seven rows)."""
     wh = Warehouse(spark, folder)
     layout = {
-        "fact_orders": (wh.fact_orders, ("date_key", "restaurant_key", "employee_key", "menu_item_key")),
-        "fact_sales": (wh.fact_sales, ("date_key", "restaurant_key", "menu_item_key")),
+        "fact_orders": (wh.joined_orders, ("date_key", "restaurant_key", "employee_key", "menu_item_key")),
+        "fact_sales": (wh.joined_sales, ("date_key", "restaurant_key", "menu_item_key")),
     }
     parts = []
     for table, (df, keys) in layout.items():
@@ -349,7 +349,7 @@ def employee_roster_by_branch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _orders_with(wh: Warehouse, *dims: str) -> DataFrame:
-    f = wh.fact_orders
+    f = wh.joined_orders
     if "date" in dims:
         f = f.join(F.broadcast(wh.dim_date.select("date_key", "full_date", "year", "month_number",
                                                   "is_weekend")), "date_key", "left")
@@ -360,7 +360,7 @@ def _orders_with(wh: Warehouse, *dims: str) -> DataFrame:
 
 
 def _sales_with(wh: Warehouse, *dims: str) -> DataFrame:
-    f = wh.fact_sales
+    f = wh.joined_sales
     if "date" in dims:
         f = f.join(F.broadcast(wh.dim_date.select("date_key", "year", "month_number")), "date_key", "left")
     if "branch" in dims:

@@ -119,14 +119,14 @@ def _date_lookup(dim_date: DataFrame) -> DataFrame:
     return F.broadcast(dim_date.select(F.col("full_date").alias("__day"), "date_key"))
 
 
-def build_fact_orders(
+def join_orders(
     ods_orders: DataFrame,
     dim_date: DataFrame,
     dim_restaurant: DataFrame,
     dim_employee: DataFrame,
     dim_menu_item: DataFrame,
 ) -> DataFrame:
-    """Each operational order with its date, branch, employee and menu surrogate keys."""
+    """Each operational order with its date, branch, employee and menu keys, not numbered itself."""
     restaurants = broadcast_if_small(
         dim_restaurant.where(F.col("is_current") == 1).select(
             F.col("branch_id").alias("__branch"), "restaurant_key"
@@ -153,12 +153,16 @@ def build_fact_orders(
         * F.lit(0.01).cast(DecimalType(3, 2)),
         2,
     ).try_cast(DecimalType(10, 2))
-    facts = joined.select(
+    return joined.select(
         "date_key", "restaurant_key", "employee_key", "menu_item_key", "order_id", "quantity",
         "unit_price", "discount_pct", discount.alias("discount_amount"), "subtotal",
         "preparation_time_min", "kpi_avg_ticket", "kpi_service_time_min", "kpi_cancellation_rate",
         "order_status", "payment_method", F.col("channel_name_en").alias("channel_name"), "loaded_at",
     )
+
+
+def number_orders(facts: DataFrame) -> DataFrame:
+    """The order fact: joined orders with a surrogate key of their own."""
     # Equal order ids (an order repeated by duplicated dimension rows) are ordered by their keys.
     ties = [F.col(c).asc_nulls_first() for c in ("restaurant_key", "employee_key", "menu_item_key")]
     return number_rows(facts, [F.col("order_id").asc_nulls_first(), *ties], "order_key")
@@ -169,10 +173,21 @@ def gross_profit() -> F.Column:
     return F.round(F.col("net_revenue") - F.col("production_cost"), 2).try_cast(DecimalType(10, 2))
 
 
-def build_fact_sales(
+def build_fact_orders(
+    ods_orders: DataFrame,
+    dim_date: DataFrame,
+    dim_restaurant: DataFrame,
+    dim_employee: DataFrame,
+    dim_menu_item: DataFrame,
+) -> DataFrame:
+    """Each operational order with its date, branch, employee and menu surrogate keys."""
+    return number_orders(join_orders(ods_orders, dim_date, dim_restaurant, dim_employee, dim_menu_item))
+
+
+def join_sales(
     ods_sales: DataFrame, dim_date: DataFrame, dim_restaurant: DataFrame, dim_menu_item: DataFrame
 ) -> DataFrame:
-    """Each operational sale with its date, branch and menu surrogate keys and gross profit."""
+    """Each operational sale with its date, branch and menu keys and gross profit, not numbered itself."""
     restaurants = broadcast_if_small(
         dim_restaurant.where(F.col("is_current") == 1).select(
             F.col("branch_id").alias("__branch"), "restaurant_key"
@@ -188,11 +203,22 @@ def build_fact_sales(
         .join(restaurants, s["branch_id"] == restaurants["__branch"], "left")
         .join(menu, s["product_id"] == menu["__product"], "left")
     )
-    facts = joined.select(
+    return joined.select(
         "date_key", "restaurant_key", "menu_item_key", "sale_id", "order_id", "quantity_sold",
         "unit_price", "discount_pct", "gross_revenue", "net_revenue", "production_cost",
         gross_profit().alias("gross_profit"), "kpi_gross_margin_pct", "kpi_net_revenue", "kpi_avg_ticket",
         "payment_method", "channel_name", "loaded_at",
     )
+
+
+def number_sales(facts: DataFrame) -> DataFrame:
+    """The sale fact: joined sales with a surrogate key of their own."""
     ties = [F.col(c).asc_nulls_first() for c in ("restaurant_key", "menu_item_key")]
     return number_rows(facts, [F.col("sale_id").asc_nulls_first(), *ties], "sale_key")
+
+
+def build_fact_sales(
+    ods_sales: DataFrame, dim_date: DataFrame, dim_restaurant: DataFrame, dim_menu_item: DataFrame
+) -> DataFrame:
+    """Each operational sale with its date, branch and menu surrogate keys and gross profit."""
+    return number_sales(join_sales(ods_sales, dim_date, dim_restaurant, dim_menu_item))

@@ -90,29 +90,39 @@ class Warehouse:
         return dimensions.build_dim_menu_item(self.shared_ods_orders)
 
     @cached_property
-    def fact_orders(self) -> DataFrame:
-        return dimensions.build_fact_orders(
+    def joined_orders(self) -> DataFrame:
+        """Order fact rows without their own key; reports need no numbering of all orders."""
+        return dimensions.join_orders(
             self.shared_ods_orders, self.dim_date, self.dim_restaurant, self.dim_employee, self.dim_menu_item
         )
 
     @cached_property
-    def fact_sales(self) -> DataFrame:
-        return dimensions.build_fact_sales(
+    def joined_sales(self) -> DataFrame:
+        """Sale fact rows without their own key."""
+        return dimensions.join_sales(
             self.ods_sales, self.dim_date, self.dim_restaurant, self.dim_menu_item
         )
 
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return dimensions.number_orders(self.joined_orders)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return dimensions.number_sales(self.joined_sales)
+
     # Marts.
     @cached_property
     def mart_sales(self) -> DataFrame:
-        return marts.build_mart_sales(self.fact_sales, self.dim_date, self.dim_restaurant)
+        return marts.build_mart_sales(self.joined_sales, self.dim_date, self.dim_restaurant)
 
     @cached_property
     def mart_operations(self) -> DataFrame:
-        return marts.build_mart_operations(self.fact_orders, self.dim_date, self.dim_restaurant)
+        return marts.build_mart_operations(self.joined_orders, self.dim_date, self.dim_restaurant)
 
     @cached_property
     def mart_hr(self) -> DataFrame:
-        return marts.build_mart_hr(self.fact_orders, self.dim_employee)
+        return marts.build_mart_hr(self.joined_orders, self.dim_employee)
 
     def model(self, name: str) -> DataFrame:
         """A model by table name, e.g. ``"fact_orders"``."""
