@@ -149,17 +149,29 @@ def test_passages_shared_by_texts_are_found_and_stock_lines_are_not(table):
     assert paragraph_dedup.repeated_paragraphs(table([])).count() == 0
 
 
-def test_crowded_bands_lose_no_similar_pair(spark, monkeypatch):
+def test_crowded_bands_connect_all_similar_pairs(spark, monkeypatch):
     monkeypatch.setattr(paragraph_dedup, "CROWDED", 2)
     rng = random.Random(2)
     sets = [sorted({0, *rng.sample(range(1, 30), rng.randint(4, 9))}) for _ in range(60)]
     sets += [sorted(set(s) | {40 + i}) for i, s in enumerate(sets[:20])]
+    long = range(0, 60, 3)
+    sets += [sorted({*long, 70 + i} - {rng.choice(long[1:])}) for i in range(12)]
     sets = [list(s) for s in sorted({tuple(s) for s in sets})]
     names = [hashlib.md5(bytes(s)).digest() for s in sets]
     rows = [(1, bytearray(n), s) for n, s in zip(names, sets)]
-    found = paragraph_dedup._similar(spark.createDataFrame(rows, "band long, same binary, shingles array<long>"))
-    want = {
-        tuple(sorted((names[i], names[j]))) for i in range(len(sets)) for j in range(i)
+    links = paragraph_dedup._similar(spark.createDataFrame(rows, "band long, same binary, shingles array<long>"))
+    want = [
+        (names[i], names[j]) for i in range(len(sets)) for j in range(i)
         if len(set(sets[i]) & set(sets[j])) >= 0.8 * len(set(sets[i]) | set(sets[j]))
-    }
-    assert {(bytes(r.a), bytes(r.b)) for r in found.collect()} == want
+    ]
+    found = [(bytes(r.a), bytes(r.b)) for r in links.collect()]
+    assert {frozenset(p) for p in found} <= {frozenset(p) for p in want}
+
+    def groups(pairs):
+        label = {n: n for n in names}
+        for _ in names:
+            for a, b in pairs:
+                label[a] = label[b] = min(label[a], label[b])
+        return label
+
+    assert groups(found) == groups(want)
