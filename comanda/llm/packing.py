@@ -8,7 +8,6 @@ further rounds over ever fewer partitions, so only the very last is padded.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -26,8 +25,9 @@ OPEN_WINDOWS = 16
 #: Partitions whose open windows are merged by one task.
 MERGE = 32
 END = np.zeros(1, "<u4").tobytes()  # id 0 ends every document
-_PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
-_FLUSH = 50_000
+_PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, open boolean"
+#: Pieces handed to Spark at a time; each holds its ids.
+_FLUSH = 4_096
 
 
 class Packer:
@@ -41,12 +41,12 @@ class Packer:
 
     def _put(self, gap: int, sequence: int, piece: tuple) -> None:
         key, start, total, ids = piece
-        self.pieces[sequence].append((key, start, len(ids) // 4, zlib.crc32(ids), total, sequence, self.window - gap, ids))
+        self.pieces[sequence].append((key, start, len(ids) // 4, total, sequence, self.window - gap, ids))
         gap -= len(ids) // 4
         if gap:
             insort(self.gaps, (gap, sequence))
         else:
-            self.done += [(*p[:-1], None) for p in self.pieces.pop(sequence)]
+            self.done += [(*p, False) for p in self.pieces.pop(sequence)]
 
     def _open(self) -> tuple[int, int]:
         self.next_id += 1
@@ -72,7 +72,7 @@ class Packer:
 
 
 def _packed(source: DataFrame, rows, key: str, window: int, open_windows: int) -> DataFrame:
-    """Pack what ``rows`` reads from a partition; open windows keep their ids for another round."""
+    """Pack what ``rows`` reads from a partition; pieces in windows that still have room are marked ``open``."""
     kind = source.schema[key].dataType.simpleString()
     target = f"`{key}` {kind}, {_PIECE}"
 
@@ -80,20 +80,20 @@ def _packed(source: DataFrame, rows, key: str, window: int, open_windows: int) -
         packer = Packer(window, open_windows, TaskContext.get().partitionId() << 33)
         schema = None
 
-        def flush(found: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), schema)], names)
+        def flush(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(found), _FLUSH):
+                columns = zip(*found[at:at + _FLUSH])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema)], names)
 
-        names = [key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
+        names = [key, "start", "length", "doc_tokens", "sequence_id", "offset", "ids", "open"]
         for items, key_type in rows(batches):
-            schema = [key_type, *[pa.int64()] * 6, pa.binary()]
+            schema = [key_type, *[pa.int64()] * 5, pa.binary(), pa.bool_()]
             for item in items:
                 packer.add(*item)
-            if len(packer.done) >= _FLUSH:
-                yield flush(packer.done)
-                packer.done = []
-        rest = packer.done + [p for pieces in packer.pieces.values() for p in pieces]
-        for at in range(0, len(rest), _FLUSH):
-            yield flush(rest[at:at + _FLUSH])
+                if len(packer.done) >= _FLUSH:
+                    yield from flush(packer.done)
+                    packer.done = []
+        yield from flush(packer.done + [(*p, True) for pieces in packer.pieces.values() for p in pieces])
 
     return source.mapInArrow(pack, target)
 
@@ -102,13 +102,14 @@ def pack_documents(
     docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
     window: int = WINDOW, open_windows: int = OPEN_WINDOWS,
 ) -> DataFrame:
-    """Where every piece of every document lies: one row per piece.
+    """The training sequences, one row per piece of a document in them.
 
     A document is its ids followed by id 0; null and empty texts are that id
     alone.  Returns the key, ``start`` and ``length`` (its place in the
-    document), ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``
-    (its place in the sequence).  Repeated rows and null keys are packed as
-    documents of their own.
+    document), ``doc_tokens``, ``sequence_id``, ``offset`` (its place in the
+    sequence) and ``ids`` (little-endian 32-bit numbers); the pieces of a
+    sequence in order of ``offset`` are its tokens.  Repeated rows and null
+    keys are packed as documents of their own.
     """
 
     def encoded(batches):
@@ -134,25 +135,27 @@ def pack_documents(
     source = docs.select(F.col(key), F.col(text).alias("__text"))
     parts = source.rdd.getNumPartitions()
     table = stored(_packed(source, encoded, key, window, open_windows), "packed")
-    done = table.where("ids is null")
+    done = table.where("not open")
     base = 0
     while True:
         last = parts == 1
         parts = -(-parts // MERGE)
         # Pieces arrive in the order of their windows, so that reruns agree.
         rest = (
-            table.where("ids is not null").repartitionByRange(parts, "sequence_id")
+            table.where("open").repartitionByRange(parts, "sequence_id")
             .sortWithinPartitions("sequence_id", "offset").select(key, "start", "doc_tokens", "ids")
         )
         base -= 1 << 53
         merged = _packed(rest, leftover, key, window, 1 if last else open_windows)
         table = stored(merged.withColumn("sequence_id", F.col("sequence_id") + base), "packed")
         if last:
-            return done.union(table).drop("ids")
-        done = done.union(table.where("ids is null"))
+            return done.union(table).drop("open")
+        done = done.union(table.where("not open"))
 
 
 def packed_corpus(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """The packed pieces of all documents."""
+    """Where the pieces of all documents lie, with a checksum of the ids of each."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack_documents(docs, vocabulary or default_vocabulary())
+    return pack_documents(docs, vocabulary or default_vocabulary()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -75,7 +75,7 @@ def test_packing_round_trip(docs, empty, open_windows):
         assert p.offset == fill.get(p.sequence_id, 0)
         fill[p.sequence_id] = p.offset + p.length
         ids = np.array(known[p.doc_id][p.start:p.start + p.length], "<u4")
-        assert (zlib.crc32(ids.tobytes()), len(known[p.doc_id])) == (p.ids_crc32, p.doc_tokens)
+        assert (ids.tobytes(), len(known[p.doc_id])) == (p.ids, p.doc_tokens)
         length[p.doc_id] += p.length
     copies = Counter(r.doc_id for r in docs.collect())
     assert length == {i: len(ids) * copies[i] for i, ids in known.items()}
@@ -83,6 +83,16 @@ def test_packing_round_trip(docs, empty, open_windows):
     assert packing.pack_documents(empty, default_vocabulary()).count() == 0
 
 
+def test_packed_corpus_has_the_checksum_of_every_piece(spark, scratch, docs):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    known = {i: [*reference_ids(t or "").ids, 0] for i, t in enumerate([*ODD, None])}
+    pieces = packing.packed_corpus(spark, scratch).collect()
+    assert len(pieces) >= docs.count()
+    for p in pieces:
+        ids = np.array(known[p.doc_id][p.start:p.start + p.length], "<u4")
+        assert (zlib.crc32(ids.tobytes()), len(ids)) == (p.ids_crc32, p.length)
+
+
 def test_field_tokens_follow_the_offsets_of_one_encoding(docs, empty):
     found = {}
     for r in token_counts.field_tokens(docs.dropDuplicates(["doc_id"]), default_vocabulary(), ["source", "text"], separator=" ").collect():
