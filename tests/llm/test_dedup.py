@@ -149,6 +149,37 @@ def test_passages_shared_by_texts_are_found_and_stock_lines_are_not(table):
     assert paragraph_dedup.repeated_paragraphs(table([])).count() == 0
 
 
+def test_passages_are_reported_from_the_first_word_to_the_last(spark, scratch):
+    rows, want = [], {}
+
+    def add(copies, repeated):
+        for text in copies:
+            want[len(rows)] = repeated
+            rows.append((len(rows), text))
+
+    for i in range(0, 6000, 10):
+        size = (15, 30, 40, 51)[i // 10 % 4]
+        passage = words(1000 + i, size)
+        # The words next to a passage differ, so that it does not go on by chance.
+        add([f"{words(9000 + i + k, 20 + k)} left{k} {passage} right{k} {words(20000 + i + k, 30)}" for k in range(2)], size)
+    for i in range(0, 1000, 10):
+        passage = words(40000 + i, 56).split()
+        # One word differs: similar as a paragraph; within a line, the equal words on both sides of it count.
+        other = [*passage[:20], "changed", *passage[21:]]
+        own = [f"{words(50000 + i + k, 30)} left{k}\n{' '.join(p)}\nright{k} {words(60000 + i + k, 30)}" for k, p in enumerate((passage, other))]
+        add(own, 56)
+        passage = words(70000 + i, 56).split()
+        other = [*passage[:20], "changed", *passage[21:]]
+        add([f"{words(80000 + i + k, 30)} left{k} {' '.join(p)} right{k} {words(90000 + i + k, 30)}" for k, p in enumerate((passage, other))], 55)
+    add([words(3, 14), words(3, 14)], 0)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in paragraph_dedup.repeated_passages(spark, scratch).collect()}
+    assert {i: r.repeated_words for i, r in found.items()} == want
+    # Of each pair, the first text keeps the passage.
+    assert {i: r.removed_words for i, r in found.items()} == {i: n * (i % 2) for i, n in want.items()}
+    assert all(r.first_doc_ids == ([i - i % 2] if want[i] else []) for i, r in found.items())
+
+
 def test_crowded_bands_connect_all_similar_pairs(spark, monkeypatch):
     monkeypatch.setattr(paragraph_dedup, "CROWDED", 2)
     rng = random.Random(2)
