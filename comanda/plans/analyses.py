@@ -35,8 +35,8 @@ from comanda.sources.sheets import ORDERS, SALES, SHEETS, data_rows, land_with_s
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Current sales whose order id matches no current order (exact text)."""
     wh = Warehouse(spark, folder)
-    orders = wh.ods_orders.select("order_id")
-    return wh.ods_sales.join(orders, "order_id", "left_anti").select(
+    orders = wh.orders("order_id")
+    return wh.sales("sale_id", "order_id", "sale_date", "branch_id", "net_revenue").join(orders, "order_id", "left_anti").select(
         "sale_id", "order_id", "sale_date", "branch_id", "net_revenue"
     )
 
@@ -44,9 +44,10 @@ def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
 def delivered_orders_without_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered current orders that no current sale names."""
     wh = Warehouse(spark, folder)
-    sold = wh.ods_sales.select("order_id").where(F.col("order_id").isNotNull())
+    sold = wh.sales("order_id").where(F.col("order_id").isNotNull())
     return (
-        wh.ods_orders.where(F.col("order_status") == "Delivered")
+        wh.orders("order_id", "order_date", "branch_id", "employee_id", "subtotal", "order_status")
+        .where(F.col("order_status") == "Delivered")
         .join(sold, "order_id", "left_anti")
         .select("order_id", "order_date", "branch_id", "employee_id", "subtotal")
     )
@@ -55,11 +56,11 @@ def delivered_orders_without_sale(spark: SparkSession, folder: str) -> DataFrame
 def sale_order_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Matched current sales that disagree with their order on amount, quantity or product."""
     wh = Warehouse(spark, folder)
-    s = wh.ods_sales.select(
+    s = wh.sales("sale_id", "order_id", "net_revenue", "quantity_sold", "product_id").select(
         "sale_id", "order_id", F.col("net_revenue").alias("sale_net_revenue"),
         F.col("quantity_sold").alias("sale_quantity"), F.col("product_id").alias("sale_product_id"),
     )
-    o = wh.ods_orders.select(
+    o = wh.orders("order_id", "subtotal", "quantity", "product_id").select(
         "order_id", F.col("subtotal").alias("order_subtotal"), F.col("quantity").alias("order_quantity"),
         F.col("product_id").alias("order_product_id"),
     )
@@ -81,10 +82,9 @@ def _order_employee_text(df: DataFrame) -> Column:
 def employees_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current employees whose id (exact text) appears on no current order."""
     wh = Warehouse(spark, folder)
-    takers = wh.ods_orders.select(_order_employee_text(wh.ods_orders).alias("employee_id")).where(
-        F.col("employee_id").isNotNull()
-    )
-    return wh.ods_employees.join(takers, "employee_id", "left_anti").select(
+    orders = wh.orders("employee_id")
+    takers = orders.select(_order_employee_text(orders).alias("employee_id")).where(F.col("employee_id").isNotNull())
+    return wh.employees("employee_id", "full_name", "branch_id", "branch_name", "role_name").join(takers, "employee_id", "left_anti").select(
         "employee_id", "full_name", "branch_id", "branch_name", "role_name"
     )
 
@@ -93,12 +93,12 @@ def employee_id_text_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Order employee ids matching no staff id as text, with staff ids differing only by padding."""
     wh = Warehouse(spark, folder)
     per_id = (
-        wh.ods_orders.where(F.col("employee_id").isNotNull())
+        wh.orders("employee_id").where(F.col("employee_id").isNotNull())
         .groupBy("employee_id")
         .agg(F.count(F.lit(1)).alias("order_rows"))
         .withColumn("__text", F.col("employee_id").cast(StringType()))
     )
-    staff = wh.ods_employees.select(F.col("employee_id").alias("__staff_id"))
+    staff = wh.employees("employee_id").select(F.col("employee_id").alias("__staff_id"))
     missing = per_id.join(staff, per_id["__text"] == staff["__staff_id"], "left_anti")
     stripped = F.regexp_replace(F.regexp_replace(F.col("__staff_id"), r"^\s+|\s+$", ""), "^0+", "")
     near = staff.select("__staff_id", stripped.alias("__bare"))
@@ -113,8 +113,8 @@ def employee_id_text_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def cross_branch_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders taken at a branch other than the handling employee's home branch, per pair."""
     wh = Warehouse(spark, folder)
-    o = wh.ods_orders
-    staff = wh.ods_employees.select(
+    o = wh.orders("employee_id", "branch_id", "subtotal")
+    staff = wh.employees("employee_id", "branch_id").select(
         F.col("employee_id").alias("__staff_id"), F.col("branch_id").alias("home_branch_id")
     )
     matched = o.join(staff, _order_employee_text(o) == staff["__staff_id"])
@@ -130,7 +130,7 @@ def cross_branch_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_branch_names(spark: SparkSession, folder: str) -> DataFrame:
     """Branch ids whose current orders carry more than one name (NULL counting as one)."""
-    o = Warehouse(spark, folder).ods_orders.where(F.col("branch_id").isNotNull())
+    o = Warehouse(spark, folder).orders("branch_id", "branch_name").where(F.col("branch_id").isNotNull())
     names = F.count_distinct("branch_name") + F.max(F.col("branch_name").isNull().cast(IntegerType()))
     return (
         o.groupBy("branch_id")
@@ -145,7 +145,7 @@ def conflicting_branch_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_branch_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Branch names that current orders pair with more than one branch id."""
-    o = Warehouse(spark, folder).ods_orders.where(F.col("branch_name").isNotNull())
+    o = Warehouse(spark, folder).orders("branch_id", "branch_name").where(F.col("branch_name").isNotNull())
     return (
         o.groupBy("branch_name")
         .agg(
@@ -230,14 +230,17 @@ def quarantine_unparseable_dates(spark: SparkSession, folder: str, target: str)
 def unknown_label_values(spark: SparkSession, folder: str) -> DataFrame:
     """Label values left untranslated in the operational store, with their row counts."""
     wh = Warehouse(spark, folder)
+    orders = wh.orders("order_status", "payment_method", "channel_name_en")
+    sales = wh.sales("payment_method", "channel_name")
+    staff = wh.employees("role_name", "shift_name")
     checks = [
-        ("ods_orders", wh.ods_orders, "order_status", ORDER_STATUS_VALUES),
-        ("ods_orders", wh.ods_orders, "payment_method", PAYMENT_METHOD_VALUES),
-        ("ods_orders", wh.ods_orders, "channel_name_en", CHANNEL_VALUES),
-        ("ods_sales", wh.ods_sales, "payment_method", PAYMENT_METHOD_VALUES),
-        ("ods_sales", wh.ods_sales, "channel_name", CHANNEL_VALUES),
-        ("ods_employees", wh.ods_employees, "role_name", ROLE_VALUES),
-        ("ods_employees", wh.ods_employees, "shift_name", SHIFT_VALUES),
+        ("ods_orders", orders, "order_status", ORDER_STATUS_VALUES),
+        ("ods_orders", orders, "payment_method", PAYMENT_METHOD_VALUES),
+        ("ods_orders", orders, "channel_name_en", CHANNEL_VALUES),
+        ("ods_sales", sales, "payment_method", PAYMENT_METHOD_VALUES),
+        ("ods_sales", sales, "channel_name", CHANNEL_VALUES),
+        ("ods_employees", staff, "role_name", ROLE_VALUES),
+        ("ods_employees", staff, "shift_name", SHIFT_VALUES),
     ]
     parts = [
         df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
@@ -298,9 +301,11 @@ def delivered_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFr
     one-to-one on the order id.
     """
     wh = Warehouse(spark, folder)
-    sold = wh.ods_sales.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    sold = wh.sales("order_id", "net_revenue").where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.sum("net_revenue").alias("__net"), F.count(F.lit(1)).alias("__sales"))
-    delivered = wh.ods_orders.where(F.col("order_status") == "Delivered")
+    delivered = wh.orders("order_id", "branch_id", "order_date", "subtotal", "order_status").where(
+        F.col("order_status") == "Delivered"
+    )
     joined = delivered.join(sold, "order_id", "left")
     revenue = F.sum("subtotal")
     net = F.sum("__net")
@@ -325,7 +330,9 @@ def validate_order_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def staff_kpi_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Absence, rating, productivity and attendance KPIs of current staff per branch."""
-    e = Warehouse(spark, folder).ods_employees
+    e = Warehouse(spark, folder).employees(
+        "branch_id", "annual_absence_days", "customer_rating", "kpi_productivity", "kpi_satisfaction", "kpi_attendance_pct"
+    )
     return e.groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("headcount"),
         F.sum("annual_absence_days").alias("total_absence_days"),
@@ -338,7 +345,7 @@ def staff_kpi_by_branch(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_roster_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Headcount and mean base salary per branch, role and shift of current staff."""
-    e = Warehouse(spark, folder).ods_employees
+    e = Warehouse(spark, folder).employees("branch_id", "branch_name", "role_name", "shift_name", "base_salary")
     return e.groupBy("branch_id", "branch_name", "role_name", "shift_name").agg(
         F.count(F.lit(1)).alias("headcount"),
         rounded_mean("base_salary", 2, 14).alias("avg_base_salary"),
@@ -473,7 +480,7 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_dated(spark: SparkSession, folder: str) -> DataFrame:
-    o = Warehouse(spark, folder).ods_orders
+    o = Warehouse(spark, folder).orders("branch_id", "order_date", "preparation_time_min", "subtotal")
     return o.withColumns({
         "__year": F.year("order_date"), "__month": F.month("order_date"),
     })

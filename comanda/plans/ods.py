@@ -7,13 +7,15 @@ matching case- and accent-insensitively while keeping other values as given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from comanda.functions.dates import parse_date_text
 from comanda.functions.labels import CHANNEL, ORDER_STATUS, PAYMENT_METHOD, ROLE, SHIFT, translate_label
-from comanda.operators.current import latest_per_key
+from comanda.operators.current import DELIVERY_ORDER, latest_per_key
 from comanda.sources.sheets import ORDERS, SALES, STAFF, land_with_source
 
 _BIG = LongType()
@@ -23,19 +25,26 @@ def _long(name: str):
     return F.col(name).cast(_BIG).alias(name)
 
 
-def current_rows(sheet_rows: DataFrame, spec) -> DataFrame:
-    """Landed rows (with source columns) reduced to the latest version per key."""
-    return latest_per_key(land_with_source(sheet_rows, spec), spec.key)
+def current_rows(rows: DataFrame, spec, columns: Sequence[str] = ()) -> DataFrame:
+    """The latest landed version of each key, from translated rows with their source.
+
+    With ``columns`` only those are kept.  They alone travel to the aggregate,
+    so Spark reads nothing else but the key and what orders the versions.
+    """
+    kept = [spec.key, *[c for c in columns if c != spec.key]] if columns else rows.drop("src_file", "src_row").columns
+    order = [c for c in DELIVERY_ORDER if c not in kept]
+    return latest_per_key(rows.select(*kept, *order), spec.key).select(*(columns or kept))
 
 
-def build_ods_orders(order_sheet: DataFrame) -> DataFrame:
+def build_ods_orders(order_sheet: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per order id: the latest landed version, typed and translated."""
-    return order_columns(current_rows(order_sheet, ORDERS))
+    return current_rows(order_columns(land_with_source(order_sheet, ORDERS), "src_file", "src_row"), ORDERS, columns)
 
 
-def order_columns(o: DataFrame) -> DataFrame:
+def order_columns(o: DataFrame, *extra: str) -> DataFrame:
     """Type and translate landed order rows into the operational order layout."""
     return o.select(
+        *extra,
         "order_id",
         _long("branch_id"), _long("channel_id"), _long("status_id"), _long("product_id"),
         _long("employee_id"), _long("payment_method_id"),
@@ -52,14 +61,15 @@ def order_columns(o: DataFrame) -> DataFrame:
     )
 
 
-def build_ods_sales(sale_sheet: DataFrame) -> DataFrame:
+def build_ods_sales(sale_sheet: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per sale id: the latest landed version, typed and translated."""
-    return sale_columns(current_rows(sale_sheet, SALES))
+    return current_rows(sale_columns(land_with_source(sale_sheet, SALES), "src_file", "src_row"), SALES, columns)
 
 
-def sale_columns(s: DataFrame) -> DataFrame:
+def sale_columns(s: DataFrame, *extra: str) -> DataFrame:
     """Type and translate landed sale rows into the operational sale layout."""
     return s.select(
+        *extra,
         "sale_id", "order_id",
         _long("branch_id"), _long("channel_id"), _long("product_id"), _long("payment_method_id"),
         parse_date_text("sale_date").alias("sale_date"),
@@ -90,6 +100,6 @@ def employee_columns(e: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def build_ods_employees(staff_sheet: DataFrame) -> DataFrame:
+def build_ods_employees(staff_sheet: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per employee id (exact text): the latest landed row, typed and translated."""
-    return employee_columns(current_rows(staff_sheet, STAFF))
+    return current_rows(employee_columns(land_with_source(staff_sheet, STAFF), "src_file", "src_row"), STAFF, columns)

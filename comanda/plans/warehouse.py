@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comanda.operators.session import materialize
+from comanda.operators.session import stored
 from comanda.plans import dimensions, marts, ods
 from comanda.sources.sheets import ORDERS, SALES, STAFF, land, read_sheet_table
 
@@ -63,14 +63,32 @@ class Warehouse:
     def ods_employees(self) -> DataFrame:
         return ods.build_ods_employees(self.staff_sheet)
 
+    # Current rows with only the named columns; nothing else is read.
+    def orders(self, *columns: str) -> DataFrame:
+        return ods.build_ods_orders(self.order_sheet, columns)
+
+    def sales(self, *columns: str) -> DataFrame:
+        return ods.build_ods_sales(self.sale_sheet, columns)
+
+    def employees(self, *columns: str) -> DataFrame:
+        return ods.build_ods_employees(self.staff_sheet, columns)
+
     @cached_property
     def shared_ods_orders(self) -> DataFrame:
-        """ODS orders materialised once in the shared checkpoint folder.
+        """ODS orders stored once; the order fact and two dimensions read the columns they need."""
+        return stored(self.ods_orders, "current-orders")
+
+    @cached_property
+    def named_orders(self) -> DataFrame:
+        """Distinct branch and product ids and names of current orders.
 
-        Two dimensions and the order fact all read the current orders; storing
-        them once saves recomputing the latest-version shuffle for each reader.
+        They come from the stored orders where the order fact has them stored
+        anyway, otherwise from a pass over these four columns alone.
         """
-        return materialize(self.ods_orders)
+        names = ("branch_id", "branch_name", "product_id", "product_name")
+        if "shared_ods_orders" in self.__dict__:
+            return self.shared_ods_orders.select(*names)
+        return stored(self.orders(*names).distinct(), "order-names")
 
     # Dimensions and facts.
     @cached_property
@@ -79,7 +97,7 @@ class Warehouse:
 
     @cached_property
     def dim_restaurant(self) -> DataFrame:
-        return dimensions.build_dim_restaurant(self.shared_ods_orders)
+        return dimensions.build_dim_restaurant(self.named_orders)
 
     @cached_property
     def dim_employee(self) -> DataFrame:
@@ -87,7 +105,7 @@ class Warehouse:
 
     @cached_property
     def dim_menu_item(self) -> DataFrame:
-        return dimensions.build_dim_menu_item(self.shared_ods_orders)
+        return dimensions.build_dim_menu_item(self.named_orders)
 
     @cached_property
     def joined_orders(self) -> DataFrame:

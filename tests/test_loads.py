@@ -51,19 +51,15 @@ def test_upsert_in_batches_equals_the_direct_result(spark, small_dir, scratch):
 
 def test_snapshots_applied_one_by_one_match_the_batch_history(spark, medium_dir):
     snaps = history.staff_snapshots(read_sheet_table(spark, medium_dir, STAFF))
-    order = sorted((r.loaded_at, r.src_file, r.snapshot_date)
-                   for r in snaps.select("loaded_at", "src_file", "snapshot_date").distinct().collect())
+    days = sorted(r.snapshot_date for r in snaps.select("snapshot_date").distinct().collect())
     hist = None
-    for loaded_at, src_file, day in order:
-        snap = snaps.where((F.col("loaded_at") == F.lit(loaded_at)) & (F.col("src_file") == src_file))
-        hist = history.apply_employee_snapshot(hist, snap, day).checkpoint(eager=True)
-    replay = history.apply_employee_snapshot(hist, snap, day)
+    for day in days:
+        hist = history.apply_employee_snapshot(hist, snaps.where(F.col("snapshot_date") == day), day).checkpoint(eager=True)
     batch = history.scd2_employee_history(spark, medium_dir)
     assert as_set(hist) == as_set(batch)
-    assert as_set(replay) == as_set(batch)
-    loaded_at, src_file, day = order[0]
-    first = snaps.where((F.col("loaded_at") == F.lit(loaded_at)) & (F.col("src_file") == src_file))
-    assert as_set(history.apply_employee_snapshot(hist, first, day)) == as_set(batch)
+    for day in (days[-1], days[0]):
+        again = history.apply_employee_snapshot(hist, snaps.where(F.col("snapshot_date") == day), day)
+        assert as_set(again) == as_set(batch)
     # Versions of one employee never overlap.
     v = batch.alias("a").join(batch.alias("b"), "employee_id").where(
         (F.col("a.employee_key") < F.col("b.employee_key"))
