@@ -57,10 +57,11 @@ def best_rule(host: str, path: str, rules: Sequence[tuple[str, str, str]] = RULE
 
 
 def address(url: Column) -> Column:
-    """An address without scheme, fragment and trailing slash, its host lower-cased."""
+    """An address without scheme and fragment, its host lower-cased; a host alone gets the path ``/``."""
     rest = F.regexp_replace(F.regexp_replace(url, r"^[^:/?#]*://", ""), r"(?s)#.*$", "")
     host = F.regexp_extract(rest, r"^[^/?]*", 0)
-    return F.regexp_replace(F.concat(_ascii_lower(host), F.substring(rest, F.length(host) + 1, F.length(rest))), r"/$", "")
+    path = F.substring(rest, F.length(host) + 1, F.length(rest))
+    return F.concat(_ascii_lower(host), F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path)))
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
