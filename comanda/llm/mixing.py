@@ -94,18 +94,22 @@ def apportion(cells: DataFrame, seats: int) -> DataFrame:
 
 def mix(
     docs: DataFrame, weights: Sequence[float], share: float, source: str = "source", text: str = "text",
-    seed: int = 7, max_epochs: int = MAX_EPOCHS, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
+    key: str = "doc_id", seed: int = 7, max_epochs: int = MAX_EPOCHS, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
     """``__row``, ``size``, ``source_size``, ``target`` and ``taken`` (words of the mix) of every row.
 
     Null texts have size 0 and are never taken; null is a source like any
     other; repeated rows are documents of their own.  No document is taken more
-    than ``max_epochs`` times.  ``docs`` must be a table scan; reruns with the
-    same seed agree.
+    than ``max_epochs`` times.  ``docs`` must be a table scan.  A document's place
+    follows from its key and text alone, so reruns with the same seed agree,
+    however the table is cut; only rows equal in both may swap places.
     """
     rows = stored(
-        with_row_id(docs.select(F.col(source).alias("source"), F.col(text).alias("__text")))
-        .select(ROW, "source", word_count("__text").alias("size")),
+        with_row_id(docs.select(F.col(source).alias("source"), F.col(text).alias("__text"), F.col(key).alias("__key")))
+        .select(
+            ROW, "source", word_count("__text").alias("size"),
+            F.xxhash64(F.lit(seed), "__key", "__text").alias("order"), F.xxhash64(F.lit(seed + 1), "__key", "__text").alias("draw"),
+        ),
         "sizes",
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -115,8 +119,7 @@ def mix(
     same_source = rows["source"].eqNullSafe(targets["source"])
     placed = rows.join(targets, same_source).select(
         ROW, "size", targets["source"], "source_size", "target",
-        F.xxhash64(F.lit(seed), ROW).alias("order"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), ROW), shards).alias("shard"),
+        "order", "draw", F.pmod("draw", shards).alias("shard"),
     ).withColumn("cell", F.struct("source", "shard"))
     cells = placed.groupBy("cell", "source_size", "target").agg(F.sum("size").alias("words")).select(
         "cell", "words", (F.col("target") * F.col("words") / F.greatest("source_size", F.lit(1))).alias("votes")
@@ -126,7 +129,7 @@ def mix(
         F.col("cell").alias("of"), "words",
         F.least(F.col("seats") * block_words, F.col("words") * max_epochs).alias("quota"),
     )
-    before = Window.partitionBy("cell").orderBy("order", ROW).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("cell").orderBy("order", "draw", ROW).rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("size").over(before), F.lit(0))
     taken = sum(
         F.greatest(F.lit(0), F.least("size", F.col("quota") - F.col("start") - epoch * F.col("words")))
