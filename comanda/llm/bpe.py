@@ -36,7 +36,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class BatchEncoder:
-    """Encodes batches of texts; special-token strings in a text are plain text."""
+    """Encodes batches of texts; a special token written out in a text becomes its id, as in the published tokenizer."""
 
     def __init__(self, vocabulary: str):
         import tiktoken
@@ -44,17 +44,19 @@ class BatchEncoder:
         with open(vocabulary, encoding="utf-8") as f:
             spec = json.load(f)
         letters = _byte_letters()
-        special = {t["id"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         ranks = {
             bytes(letters[c] for c in token): i
-            for token, i in spec["model"]["vocab"].items() if i not in special
+            for token, i in spec["model"]["vocab"].items() if i not in special.values()
         }
         self._bpe = tiktoken.Encoding(
-            "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
+        self._special = list(special)
+        known = ranks | {token.encode(): i for token, i in special.items()}
         #: Bytes of text that each id stands for.
-        self.id_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, i in ranks.items():
+        self.id_bytes = np.zeros(max(known.values()) + 1, np.int64)
+        for token, i in known.items():
             self.id_bytes[i] = len(token)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,13 +70,16 @@ class BatchEncoder:
         # A space before white space or the end is no safe cut: such texts are encoded as they are.
         unsafe = np.array([not w or w[0].isspace() for w in words])
         whole = np.logical_or.reduceat(unsafe[codes], starts[:-1])
+        # So are those with a special token, which may itself hold the place of a cut.
+        whole |= np.array([any(s in t for s in self._special) for t in texts])
         heads = [t if direct else words[c] for t, direct, c in zip(texts, whole, codes[starts[:-1]])]
         tails = ["" if u else " " + w for w, u in zip(words, unsafe)]
 
         ids = np.array(self._bpe.encode_ordinary("".join(tails)), np.uint32)
         ends = np.cumsum(np.fromiter((len(w.encode()) for w in tails), np.int64, len(tails)))
         bounds = np.searchsorted(np.cumsum(self.id_bytes[ids]), ends, side="right")
-        head_ids = [self._bpe.encode_ordinary(h) for h in heads]
+        head_ids = [self._bpe.encode(h, allowed_special="all") if direct else self._bpe.encode_ordinary(h)
+                    for h, direct in zip(heads, whole)]
         sizes = np.concatenate([
             np.diff(bounds, prepend=0), np.fromiter(map(len, head_ids), np.int64, len(heads)), [0]
         ])

@@ -55,8 +55,9 @@ class Packer:
 
     def add(self, key, start: int, total: int, ids: bytes) -> None:
         """Place ids ``start`` onwards of a document of ``total`` ids."""
-        while ids:
-            size = len(ids) // 4
+        placed, total_size = 0, len(ids) // 4
+        while placed < total_size:
+            size = total_size - placed
             best = bisect_left(self.gaps, (size, -1))
             if size >= self.window:
                 gap, sequence = self._open()
@@ -67,8 +68,8 @@ class Packer:
             else:
                 gap, sequence = self.gaps.pop(0)
             taken = min(size, gap)
-            self._put(gap, sequence, (key, start, total, ids[: 4 * taken]))
-            ids, start = ids[4 * taken:], start + taken
+            self._put(gap, sequence, (key, start + placed, total, ids[4 * placed:4 * (placed + taken)]))
+            placed += taken
 
 
 def _packed(source: DataFrame, rows, key: str, window: int, open_windows: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from comanda.llm import lm_scoring, mixing, packing, quality_rules, token_counts, url_filter
 from comanda.llm.bpe import default_vocabulary, encoder
+from comanda.llm.rows import ROW, with_row_id
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 ODD = [
@@ -34,9 +36,7 @@ def empty(spark, scratch):
 
 
 def reference_ids(text):
-    tokenizer = Tokenizer.from_file(default_vocabulary())
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False)
+    return Tokenizer.from_file(default_vocabulary()).encode(text, add_special_tokens=False)
 
 
 def plain_counts(text):
@@ -136,6 +136,24 @@ def test_mix_meets_its_targets(spark, scratch, empty):
     for t, size in target.items():
         assert t <= 2 * size and abs(taken[t] - t) < 64 * (size / 20_000 + 1)
     assert mixing.mix(empty, **options).count() == 0
+    # The same documents in other places of a table cut differently.
+    spark.createDataFrame(rows[::-1], SCHEMA).repartition(5).write.parquet(f"{scratch}/moved")
+    moved = spark.read.parquet(f"{scratch}/moved")
+
+    def words_taken(table):
+        ids = with_row_id(table.select("doc_id"))
+        return sorted((r.doc_id, r.taken) for r in ids.join(mixing.mix(table, **options), ROW).collect())
+
+    assert words_taken(docs) == words_taken(moved)
+
+
+def test_long_documents_are_packed_in_linear_time():
+    packer = packing.Packer(1024, 16, 0)
+    ids = np.arange(20_000_000, dtype="<u4").tobytes()
+    began = time.process_time()
+    packer.add("long", 0, 20_000_000, ids)
+    assert time.process_time() - began < 5
+    assert b"".join(p[6] for p in packer.done) + b"".join(p[6] for ps in packer.pieces.values() for p in ps) == ids
 
 
 def test_url_rules_and_aliases(spark):
@@ -145,12 +163,14 @@ def test_url_rules_and_aliases(spark):
         ("https://a.net/fr/2#top", "a.net", "/fr/2", "net/fr/", "block"),
         ("https://b.org/x", "b.org", "/x", None, "block"),
         ("https://c.org/x", "c.org", "/x", None, "allow"),
+        ("https://d.org/x", "d.org", "/x", None, "block"),
         ("http://planet/es/", "planet", "/es/", None, "allow"),
         ("no address", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
     html = {
         "https://b.org/x": '<link rel="canonical" href="http://a.net/fr/9">',
+        "https://d.org/x": '<link rel="canonical" href="http://a.net/es/">',
         "https://c.org/x": '<meta http-equiv="refresh" content="0; url=/y">',
     }
     pages = spark.createDataFrame([(u[0], html.get(u[0])) for u in urls], "url string, html string")
