@@ -320,6 +320,47 @@ def delivered_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and revenue of orders and sales per month in every layer, and what the marts lack or have too much.
+
+    Landed and current rows count in the month of their own date, facts and marts in
+    that of the calendar; rows without such a date form the month NULL.
+    """
+    wh = Warehouse(spark, folder)
+    days = F.broadcast(wh.dim_date.select("date_key", "full_date"))
+    subjects = (
+        ("orders", wh.stg_orders, wh.shared_ods_orders, wh.joined_orders, "order_date", "subtotal",
+         wh.mart_operations.select("full_date", F.col("daily_order_count").alias("rows"), F.col("daily_revenue").alias("money"))),
+        ("sales", wh.stg_sales, wh.sales("sale_date", "net_revenue"), wh.joined_sales, "sale_date", "net_revenue",
+         wh.mart_sales.select(F.make_date("year", "month_number", F.lit(1)).alias("full_date"),
+                              F.col("monthly_transaction_count").alias("rows"), F.col("monthly_net_revenue").alias("money"))),
+    )
+    counts, sums = [f"{x}_rows" for x in ("staging", "ods", "fact", "mart")], [f"{x}_revenue" for x in ("ods", "fact", "mart")]
+    parts = []
+    for subject, landed, current, facts, date, money, mart in subjects:
+        one = F.lit(1).alias("rows")
+        layers = {
+            "staging": landed.select(parse_date_text(date).alias("full_date"), one, F.lit(None).alias("money")),
+            "ods": current.select(F.col(date).alias("full_date"), one, F.col(money).alias("money")),
+            "fact": facts.join(days, "date_key", "left").select("full_date", one, F.col(money).alias("money")),
+            "mart": mart,
+        }
+        parts += [
+            rows.groupBy(F.trunc("full_date", "month").alias("month")).agg(F.sum("rows").alias("rows"), F.sum("money").alias("money"))
+            .select(
+                F.lit(subject).alias("subject"), "month",
+                *[(F.col("rows") if c == f"{layer}_rows" else F.lit(0)).cast("long").alias(c) for c in counts],
+                *[(F.col("money") if c == f"{layer}_revenue" else F.lit(0)).cast("decimal(20,2)").alias(c) for c in sums],
+            )
+            for layer, rows in layers.items()
+        ]
+    total = reduce(DataFrame.union, parts).groupBy("subject", "month").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)").alias(c) for c in sums],
+    )
+    return total.withColumn("revenue_gap", (F.col("mart_revenue") - F.col("ods_revenue")).cast("decimal(20,2)"))
+
+
 def validate_order_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: missing keys, unreadable dates, unknown statuses and repeated ids."""
     return delivery_report(Warehouse(spark, folder).order_sheet)
