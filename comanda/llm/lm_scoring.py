@@ -35,6 +35,8 @@ WEIGHT_ROWS = int(OFFSETS[-1]) + CLASSES * CLASSES
 #: Each round trains on its own part of the documents, from the weights of the round before.
 ROUNDS = 3
 RATE, BATCH = 0.3, 8192
+#: Tokens whose features a task holds at a time; a longer text is held whole.
+HELD = 200_000
 SLICES, FAN_IN = 16, 32
 CHUNK_BITS = 11  # rows (as a power of two) whose words are looked up together
 TOKEN = np.dtype([("word", "<u2"), ("is", "u1"), ("learn", "u1")])
@@ -138,9 +140,9 @@ def _encode(docs: DataFrame, words: DataFrame, total: int, kinds: int) -> DataFr
     )
 
 
-def _features(of: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+def _features(of: np.ndarray, starts: np.ndarray, classes: str) -> list[np.ndarray]:
     """Weight rows active at every token besides the bias; ``starts`` are the first tokens of texts."""
-    word, kind = of["word"].astype(np.int64), of["is"].astype(np.int64)
+    word, kind = of["word"].astype(np.int64), of[classes].astype(np.int64)
     last, one_back, two_back = np.roll(word, 1), np.roll(kind, 1), np.roll(kind, 2)
     # What stands before a text is its neighbour's end, the same for every text.
     last[starts], one_back[starts], two_back[starts] = crc32(END) % HASHED, END_CLASS, END_CLASS
@@ -159,9 +161,20 @@ def _logits(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
     return logits
 
 
-def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of a batch in a row and where each text begins."""
-    raw = batch.column("tokens").to_pylist()
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts of about ``HELD`` tokens at a time: their tokens in a row, and where each text begins."""
+    raw, held = [], 0
+    for text in batch.column("tokens"):
+        raw.append(text.as_py())
+        held += len(raw[-1]) // TOKEN.itemsize
+        if held >= HELD:
+            yield _joined(raw)
+            raw, held = [], 0
+    if raw:
+        yield _joined(raw)
+
+
+def _joined(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(t) for t in raw], np.int64) // TOKEN.itemsize
     return np.frombuffer(b"".join(raw), TOKEN), np.cumsum(sizes) - sizes
 
@@ -194,13 +207,12 @@ def _train(encoded: DataFrame) -> np.ndarray:
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, squares, n = start.value.copy(), np.zeros((WEIGHT_ROWS, CLASSES), np.float32), 0
             for batch in batches:
-                if not batch.num_rows:
-                    continue
-                of, starts = _texts(batch)
-                rows = _features(of, starts)
-                for at in range(0, len(of), BATCH):
-                    _learn(own, squares, [r[at:at + BATCH] for r in rows], of["learn"][at:at + BATCH])
-                n += len(of)
+                for of, starts in _texts(batch):
+                    # Contexts hold unseen words too, as those of other texts will.
+                    rows = _features(of, starts, "learn")
+                    for at in range(0, len(of), BATCH):
+                        _learn(own, squares, [r[at:at + BATCH] for r in rows], of["learn"][at:at + BATCH])
+                    n += len(of)
             if n:
                 task = TaskContext.get().partitionId()
                 slices = [s.tobytes() for s in np.array_split(own * n, SLICES)]
@@ -249,17 +261,17 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text") -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            of, starts = _texts(batch)
-            rows, found = _features(of, starts), np.empty(len(of))
-            for at in range(0, len(of), BATCH):
-                part = of["is"][at:at + BATCH]
-                logits = _logits(weights.value, [r[at:at + BATCH] for r in rows])
-                chosen = logits[np.arange(len(part)), part]
-                found[at:at + BATCH] = chosen - np.log(np.exp(logits).sum(axis=1))
-            outer = np.add.reduceat(found, starts) / np.log(10)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(outer)], [ROW, "outer"])
+            outer = []
+            for of, starts in _texts(batch):
+                rows, found = _features(of, starts, "is"), np.empty(len(of))
+                for at in range(0, len(of), BATCH):
+                    part = of["is"][at:at + BATCH]
+                    logits = _logits(weights.value, [r[at:at + BATCH] for r in rows])
+                    chosen = logits[np.arange(len(part)), part]
+                    found[at:at + BATCH] = chosen - np.log(np.exp(logits).sum(axis=1))
+                outer.append(np.add.reduceat(found, starts) / np.log(10))
+            if outer:
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(outer))], [ROW, "outer"])
 
     outer = encoded.select(ROW, "tokens").mapInArrow(score, f"{ROW} long, outer double")
     return encoded.drop("tokens").join(outer, ROW).select(
