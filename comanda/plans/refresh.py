@@ -14,7 +14,10 @@ mapping of its branch changed (a new or vanished id/name pair among current
 orders).  Those rows are recomputed from the current tables; every other row is
 kept.  The windows (running totals, ranks, moving averages, quartiles) are then
 applied to the small aggregate tables, so the marts equal a full rebuild.
-Recomputing rows instead of adding deltas keeps the refresh safe to repeat.
+
+All tables of a delivery are published together, after the last one is written.
+A delivery that was stopped has changed nothing, and one that is applied again
+recomputes the same rows.
 """
 
 from __future__ import annotations
@@ -27,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from comanda.operators.dimension import broadcast_if_small
-from comanda.operators.incremental import BUCKET, read_if_exists, upsert_latest
+from comanda.operators.incremental import BUCKET, merge_latest, with_bucket
 from comanda.operators.session import materialize
+from comanda.operators.versions import VersionedTables
 from comanda.plans import marts
 from comanda.plans.dimensions import build_dim_date, gross_profit
 from comanda.plans.ods import employee_columns, order_columns, sale_columns
@@ -56,21 +60,18 @@ class MartRefresh:
 
     def __init__(self, spark: SparkSession, state: str, buckets: int = 64):
         self.spark = spark
-        self.state = state.rstrip("/")
+        self.tables = VersionedTables(spark, state)
         self.buckets = buckets
         self.calendar = build_dim_date(spark)
 
     # ------------------------------------------------------------ stored state
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.state, *parts])
-
     def _current(self, name: str) -> DataFrame | None:
-        rows = read_if_exists(self.spark, self._path("current", name))
+        rows = self.tables.read(f"current/{name}")
         return rows.drop(BUCKET) if rows is not None else None
 
     def _base(self, name: str) -> DataFrame | None:
-        return read_if_exists(self.spark, self._path("base", name))
+        return self.tables.read(f"base/{name}")
 
     # ------------------------------------------------------------ star rows
 
@@ -120,17 +121,21 @@ class MartRefresh:
     # ------------------------------------------------------------ refresh
 
     def _merge(self, rows: DataFrame | None, spec: SheetSpec, name: str):
-        """Merge a delivery; return (versions replaced, versions now current) of its keys."""
+        """Merge a delivery; return (versions replaced, versions now current) of its keys, and all now current."""
         before = self._current(name)
         if rows is None:
-            return None, None, before, before
-        landed = land_with_source(rows, spec)
+            return None, None, before
+        landed = with_bucket(land_with_source(rows, spec), spec.key, self.buckets)
+        buckets = [r[0] for r in landed.select(BUCKET).distinct().collect()]  # at most `self.buckets` values
+        if not buckets:
+            return None, None, before
+        table = f"current/{name}"
+        merged = merge_latest(self.tables.read(table, buckets), landed, spec.key)
+        self.tables.replace_parts(table, merged, BUCKET, buckets)
+        after = self._current(name)
         keys = landed.select(spec.key).distinct()
         old = materialize(before.join(keys, spec.key, "left_semi")) if before is not None else None
-        upsert_latest(self.spark, landed, spec.key, self._path("current", name), self.buckets)
-        after = self._current(name)
-        new = materialize(after.join(keys, spec.key, "left_semi"))
-        return old, new, before, after
+        return old, materialize(after.join(keys, spec.key, "left_semi")), after
 
     def _replace(self, name: str, keys: Sequence[str], touched: DataFrame, fresh_from: DataFrame,
                  wild: DataFrame | None, aggregate) -> None:
@@ -149,8 +154,7 @@ class MartRefresh:
             if wild is not None:
                 kept = _in_groups(kept, wild, ["branch_name"], "left_anti")
             fresh = kept.unionByName(fresh)
-        stored = materialize(fresh)
-        stored.write.mode("overwrite").parquet(self._path("base", name))
+        self.tables.replace(f"base/{name}", fresh)
 
     @staticmethod
     def _moved(before: DataFrame, after: DataFrame, id_col: str, name_col: str) -> DataFrame | None:
@@ -165,16 +169,18 @@ class MartRefresh:
 
     def apply(self, order_rows: DataFrame | None = None, sale_rows: DataFrame | None = None,
               staff_rows: DataFrame | None = None) -> None:
-        """Apply one delivery (any of the three sheets may be absent)."""
+        """Apply one delivery (any of the three sheets may be absent), as a whole or not at all."""
+        with self.tables.change():
+            self._apply(order_rows, sale_rows, staff_rows)
+
+    def _apply(self, order_rows: DataFrame | None, sale_rows: DataFrame | None, staff_rows: DataFrame | None) -> None:
         orders_before = self._current("orders")
         branches_before = self._pairs(orders_before, "branch_id", "branch_name")
         products_before = self._pairs(orders_before, "product_id", "product_name")
         staff_before = self._current("staff")
-        # The merges below replace stored files, so earlier states used later are stored first.
-        staff_before = materialize(staff_before) if staff_before is not None else None
-        old_o, new_o, _, orders_after = self._merge(order_rows, ORDERS, "orders")
-        old_s, new_s, _, sales_after = self._merge(sale_rows, SALES, "sales")
-        old_e, new_e, _, staff_after = self._merge(staff_rows, STAFF, "staff")
+        old_o, new_o, orders_after = self._merge(order_rows, ORDERS, "orders")
+        old_s, new_s, sales_after = self._merge(sale_rows, SALES, "sales")
+        old_e, new_e, staff_after = self._merge(staff_rows, STAFF, "staff")
         branches_after = self._pairs(orders_after, "branch_id", "branch_name")
         products_after = self._pairs(orders_after, "product_id", "product_name")
         before = (branches_before, products_before)

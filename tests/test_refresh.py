@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from comanda.operators.versions import VersionedTables
 from comanda.plans import models
 from comanda.plans.refresh import MartRefresh
 from tests.sheets import ORDERS, SALES, STAFF, employee, order, sale, sheet_frame, write_folder
@@ -69,3 +72,53 @@ def test_refresh_matches_full_rebuild_after_each_delivery(spark, scratch):
     before = rows(refresh.mart_operations())
     refresh.apply(*second)
     assert rows(refresh.mart_operations()) == before
+
+
+def test_stopped_delivery_changes_nothing_and_can_be_repeated(spark, scratch, monkeypatch):
+    first, second = deliveries(spark)
+    folder = os.path.join(scratch, "full")
+    refresh = MartRefresh(spark, os.path.join(scratch, "state"), buckets=4)
+    refresh.apply(*first)
+    before = rows(refresh.mart_operations())
+
+    def stopping(write, stop_at):
+        def stop_after(tables, name, *rest):
+            write(tables, name, *rest)
+            if name == stop_at:
+                raise KeyboardInterrupt
+        return stop_after
+
+    # Once the orders are merged, and once a mart's aggregates are written.
+    for way, stop_at in (("replace_parts", "current/orders"), ("replace", "base/operations")):
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTables, way, stopping(getattr(VersionedTables, way), stop_at))
+            with pytest.raises(KeyboardInterrupt):
+                refresh.apply(*second)
+        assert rows(refresh.mart_operations()) == before
+    refresh.apply(*second)
+    write_folder(folder, *[a.unionByName(b) for a, b in zip(first, second)])
+    assert rows(refresh.mart_sales()) == rows(models.mart_sales(spark, folder))
+    assert rows(refresh.mart_operations()) == rows(models.mart_operations(spark, folder))
+
+
+def test_changed_parts_are_written_and_others_stay(spark, scratch):
+    tables = VersionedTables(spark, os.path.join(scratch, "tables"))
+    assert tables.read("t") is None
+    with tables.change():
+        tables.replace_parts("t", spark.createDataFrame([(1, 0), (2, 1)], "v int, p int"), "p", [0, 1])
+    early = tables.read("t")
+    with tables.change():
+        tables.replace_parts("t", spark.createDataFrame([(3, 1), (4, 2)], "v int, p int"), "p", [1, 2])
+        assert rows(tables.read("t", [1])) == [(3, 1)]
+    assert rows(tables.read("t")) == [(1, 0), (3, 1), (4, 2)]
+    assert rows(early) == [(1, 0), (2, 1)]
+    assert tables.read("t", [9]) is None
+
+
+def test_empty_delivery_changes_nothing(spark, scratch):
+    orders = deliveries(spark)[0][0]
+    refresh = MartRefresh(spark, os.path.join(scratch, "state"), buckets=4)
+    refresh.apply(orders)
+    before = rows(refresh.mart_operations())
+    refresh.apply(orders.limit(0))
+    assert rows(refresh.mart_operations()) == before
