@@ -206,3 +206,13 @@ def test_crowded_bands_connect_all_similar_pairs(spark, monkeypatch):
         return label
 
     assert groups(found) == groups(want)
+
+
+def test_long_paragraphs_that_share_set_phrases_are_compared_without_copying_them_many_times(spark):
+    rng = random.Random(3)
+    sets = [sorted({*range(60), *rng.sample(range(100, 10**9), 90)}) for _ in range(100)]
+    sets += [sorted({*s[:-12], *rng.sample(range(100, 10**9), 12)}) for s in sets[:10]]
+    rows = [(1, bytearray(i.to_bytes(2)), s) for i, s in enumerate(sets)]
+    links = paragraph_dedup._similar(spark.createDataFrame(rows, "band long, same binary, shingles array<long>"))
+    found = {frozenset(int.from_bytes(n) for n in r) for r in links.collect()}
+    assert found == {frozenset((i, 100 + i)) for i in range(10)}
