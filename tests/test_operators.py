@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from comanda.operators import current
 from comanda.operators import quality as q
 from comanda.operators.current import first_per_key, latest_per_key
 from comanda.operators.dimension import broadcast_if_small
@@ -110,3 +111,14 @@ def test_layers_after_a_failure_are_skipped(spark):
     rows = {r.layer: (r.failures, r.status) for r in q.run_layers(spark, layers).collect()}
     assert rows == {"a": (0, "pass"), "b": (1, "fail"), "c": (None, "skipped")}
     assert built == ["a", "b"]
+
+
+def test_versions_are_picked_in_more_tasks_where_the_table_is_larger(spark, monkeypatch):
+    monkeypatch.setattr(current, "TASK_ROWS", 100)
+    # Half of all rows have one key.
+    key = F.when(F.col("id") % 2 == 0, "often").otherwise(F.concat(F.lit("k"), F.col("id") % 700))
+    df = spark.range(5000).select(key.alias("key"), F.col("id").alias("loaded_at"), F.lit("f").alias("src_file"), F.lit(1).alias("src_row"))
+    rows = df.groupBy("key").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).collect()
+    assert {r.key: r.loaded_at for r in latest_per_key(df, "key").collect()} == {r.key: r["last"] for r in rows}
+    assert {r.key: r.loaded_at for r in first_per_key(df, "key").collect()} == {r.key: r["first"] for r in rows}
+    assert latest_per_key(df, "key").rdd.getNumPartitions() >= 50
