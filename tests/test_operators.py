@@ -1,4 +1,6 @@
+import os
 import random
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import Window
@@ -9,6 +11,7 @@ from comanda.operators import quality as q
 from comanda.operators.current import first_per_key, latest_per_key
 from comanda.operators.dimension import broadcast_if_small
 from comanda.operators.numbering import ntile_rows, number_rows, percent_rank_rows
+from comanda.operators.session import materialize
 
 
 def skewed_rows(spark, n=3000, seed=7):
@@ -122,3 +125,9 @@ def test_versions_are_picked_in_more_tasks_where_the_table_is_larger(spark, monk
     assert {r.key: r.loaded_at for r in latest_per_key(df, "key").collect()} == {r.key: r["last"] for r in rows}
     assert {r.key: r.loaded_at for r in first_per_key(df, "key").collect()} == {r.key: r["first"] for r in rows}
     assert latest_per_key(df, "key").rdd.getNumPartitions() >= 50
+
+
+def test_stored_rows_take_no_more_space_than_a_table(spark):
+    df = spark.range(200_000).select(*[F.lit("the same text").alias(f"c{i}") for i in range(10)])
+    files = [urlparse(f).path for f in materialize(df).inputFiles()]
+    assert files and sum(os.path.getsize(f) for f in files) < 1_000_000
