@@ -1,8 +1,10 @@
 """Channel reports, the landing profile and the preview, worked out by hand on made-up orders."""
 
-from comanda.plans import analyses
+import pytest
+
+from comanda.plans import analyses, warehouse
 from comanda.sources import landing
-from tests.sheets import ORDERS, order, sheet_frame, write_folder
+from tests.sheets import ORDERS, SALES, STAFF, employee, order, sale, sheet_frame, write_folder
 
 
 def test_channels_are_ranked_by_orders(spark, scratch):
@@ -24,3 +26,17 @@ def test_profile_and_preview_see_legend_rows(spark, scratch):
                if r.table_name == "order_sheet"}
     assert profile["order_date"] == ("string", 4, 4) and profile["branch_id"] == ("int", 4, 1) and profile["src_row"] == ("int", 4, 0)
     assert [(r.src_row, r.order_id) for r in landing.preview_orders(spark, folder).collect()] == [(1, None), (2, "A"), (3, "B")]
+
+
+@pytest.mark.parametrize("report", [analyses.unmatched_fact_keys])
+def test_only_columns_of_the_report_are_stored(spark, scratch, monkeypatch, report):
+    folder = write_folder(
+        scratch,
+        sheet_frame(spark, ORDERS, [order("A", "2023-04-02", 1, "Centro", 7, 1, 10, 0, 10, "Entregado", 5)]),
+        sheet_frame(spark, SALES, [sale("S", "A", "2023-04-02", 1, "Centro", "10.00")]),
+        sheet_frame(spark, STAFF, [employee("7", 1, "Centro")]),
+    )
+    kept = {}
+    monkeypatch.setattr(warehouse, "stored", lambda df, purpose: kept.setdefault(purpose, df))
+    assert report(spark, folder).count() > 0
+    assert kept and not {"loaded_at", "payment_method", "unit_price"} & {c for df in kept.values() for c in df.columns}
