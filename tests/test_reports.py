@@ -28,7 +28,7 @@ def test_profile_and_preview_see_legend_rows(spark, scratch):
     assert [(r.src_row, r.order_id) for r in landing.preview_orders(spark, folder).collect()] == [(1, None), (2, "A"), (3, "B")]
 
 
-@pytest.mark.parametrize("report", [analyses.unmatched_fact_keys])
+@pytest.mark.parametrize("report", [analyses.unmatched_fact_keys, analyses.reconcile_layers])
 def test_only_columns_of_the_report_are_stored(spark, scratch, monkeypatch, report):
     folder = write_folder(
         scratch,
