@@ -85,7 +85,7 @@ class VersionedTables:
 
         A part is all rows with one value of ``column``.
         """
-        # One writer a part, or several where a part is large.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.folder}/{table}/{VERSION}={self._version}")
+        # Every task writes its own rows of a part: sending them to one writer first would shuffle the whole table again.
+        rows.write.partitionBy(column).parquet(f"{self.folder}/{table}/{VERSION}={self._version}")
         for part in parts:
             self._changed[table, f"{column}={part}"] = self._version

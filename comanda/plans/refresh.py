@@ -3,8 +3,8 @@
 State kept under one folder:
 
 * ``current/orders``, ``current/sales``, ``current/staff``: the latest landed
-  version of every key, partitioned by a hash bucket of the key and merged per
-  delivery (only touched buckets are rewritten);
+  version of every key with the columns that the marts use, partitioned by a hash
+  bucket of the key and merged per delivery (only touched buckets are rewritten);
 * ``base/sales``, ``base/operations``, ``base/hr``: the marts' aggregates before
   their windows (one row per branch-month, branch-day or employee).
 
@@ -22,22 +22,30 @@ recomputes the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from comanda.operators.current import DELIVERY_ORDER
 from comanda.operators.dimension import broadcast_if_small
 from comanda.operators.incremental import BUCKET, merge_latest, with_bucket
-from comanda.operators.session import materialize
+from comanda.operators.session import stored
 from comanda.operators.versions import VersionedTables
 from comanda.plans import marts
 from comanda.plans.dimensions import build_dim_date, gross_profit
 from comanda.plans.ods import employee_columns, order_columns, sale_columns
 from comanda.sources.sheets import ORDERS, SALES, STAFF, SheetSpec, land_with_source
 
+ORDER_COLUMNS = ("order_id", "order_date", "branch_id", "branch_name", "product_id", "product_name", "employee_id",
+                 "subtotal", "preparation_time_min", "order_status")
+SALE_COLUMNS = ("sale_id", "sale_date", "branch_id", "product_id", "gross_revenue", "net_revenue", "production_cost",
+                "quantity_sold", "kpi_gross_margin_pct")
+#: Marks rows that came with the last delivery merged into their bucket.
+DELIVERED = "delivered"
+
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -68,7 +76,7 @@ class MartRefresh:
 
     def _current(self, name: str) -> DataFrame | None:
         rows = self.tables.read(f"current/{name}")
-        return rows.drop(BUCKET) if rows is not None else None
+        return rows.drop(BUCKET, DELIVERED) if rows is not None else None
 
     def _base(self, name: str) -> DataFrame | None:
         return self.tables.read(f"base/{name}")
@@ -79,68 +87,76 @@ class MartRefresh:
         """Distinct (id, name) pairs of current orders: the branch or menu dimension without keys."""
         if orders is None:
             return self.spark.createDataFrame([], f"{id_col} bigint, {name_col} string")
-        return materialize(order_columns(orders).select(id_col, name_col).distinct())
+        return stored(orders.select(id_col, name_col).distinct(), "names")
 
-    def _dims(self, rows: DataFrame, branches: DataFrame, products: DataFrame, name_as: str) -> DataFrame:
-        # A fact row is repeated once per matching branch and menu row, as the star schema does.
+    @staticmethod
+    def _named(rows: DataFrame, branches: DataFrame) -> DataFrame:
         b = broadcast_if_small(branches.select(F.col("branch_id").alias("__branch"),
-                                               F.col("branch_name").alias(name_as)))
+                                               "branch_name"))
+        return rows.join(b, rows["branch_id"] == b["__branch"], "left")
+
+    def _dims(self, rows: DataFrame, branches: DataFrame, products: DataFrame) -> DataFrame:
+        # A fact row is repeated once per matching branch and menu row, as the star schema does.
         m = broadcast_if_small(products.select(F.col("product_id").alias("__product")))
-        return (rows.join(b, rows["branch_id"] == b["__branch"], "left")
-                .join(m, rows["product_id"] == m["__product"], "left"))
+        return self._named(rows, branches).join(m, rows["product_id"] == m["__product"], "left")
+
+    def _dated(self, rows: DataFrame, date: str, keys: Sequence[str]) -> DataFrame:
+        cal = F.broadcast(self.calendar.select(F.col("full_date").alias("__day"), *keys[:-1]))
+        return rows.join(cal, rows[date] == cal["__day"], "left")
+
+    def _groups(self, rows: DataFrame, date: str, keys: Sequence[str], branches: DataFrame) -> DataFrame:
+        """The groups of a branch mart that ``rows`` belong to."""
+        days = rows.select(date, "branch_id").distinct()
+        return self._named(self._dated(days, date, keys), branches).select(*keys)
 
     def _sales_star(self, sales: DataFrame, branches: DataFrame, products: DataFrame) -> DataFrame:
-        cal = F.broadcast(self.calendar.select(F.col("full_date").alias("__day"), *marts.SALES_MONTH_KEYS[:-1]))
-        s = sale_columns(sales).drop("branch_name", "year").withColumn("gross_profit", gross_profit())
-        s = s.join(cal, s["sale_date"] == cal["__day"], "left")
-        return self._dims(s, branches, products, "branch_name")
+        s = sales.withColumn("gross_profit", gross_profit())
+        return self._dims(self._dated(s, "sale_date", marts.SALES_MONTH_KEYS), branches, products)
 
     def _orders_star(self, orders: DataFrame, branches: DataFrame, products: DataFrame) -> DataFrame:
-        cal = F.broadcast(self.calendar.select(F.col("full_date").alias("__day"), *marts.DAY_KEYS[:-1]))
-        o = order_columns(orders).drop("branch_name", "year")
-        o = o.join(cal, o["order_date"] == cal["__day"], "left")
-        return self._dims(o, branches, products, "branch_name")
-
-    def _staff_star(self, orders: DataFrame, staff: DataFrame | None, branches: DataFrame,
-                    products: DataFrame) -> DataFrame:
-        o = order_columns(orders).select("employee_id", "branch_id", "product_id", "order_id", "subtotal",
-                                         "preparation_time_min", "order_status")
-        o = self._dims(o, branches, products, "__order_branch_name")
-        if staff is None:
-            staff = self.spark.createDataFrame([], self._landed_staff_schema())
-        e = broadcast_if_small(employee_columns(staff).select(
-            F.col("employee_id").alias("__staff_id"), *marts.EMPLOYEE_ATTRS))
-        joined = o.join(e, o["employee_id"].cast(StringType()) == e["__staff_id"], "left")
-        return joined.select(*[e[c] if c == "employee_id" else F.col(c) for c in marts.EMPLOYEE_ATTRS],
-                             "order_id", "subtotal", "preparation_time_min", "order_status")
-
-    def _landed_staff_schema(self) -> str:
+        return self._dims(self._dated(orders.drop("branch_name"), "order_date", marts.DAY_KEYS), branches, products)
+
+    def _staff_star(self, orders: DataFrame, staff: DataFrame, branches: DataFrame, products: DataFrame) -> DataFrame:
+        """Order rows with the id of their employee, null where no current employee has it."""
+        o = self._dims(orders.drop("branch_name").withColumnRenamed("employee_id", "__taker"), branches, products)
+        e = broadcast_if_small(staff.select("employee_id"))
+        return o.join(e, o["__taker"].cast(StringType()) == e["employee_id"], "left")
+
+    def _no_staff(self) -> DataFrame:
         cols = ["src_file string", "src_row int"] + [f"{n} {t.simpleString()}" for n, t in STAFF.columns]
-        return ", ".join(cols)
+        return employee_columns(self.spark.createDataFrame([], ", ".join(cols))).select(*marts.EMPLOYEE_ATTRS)
 
     # ------------------------------------------------------------ refresh
 
-    def _merge(self, rows: DataFrame | None, spec: SheetSpec, name: str):
-        """Merge a delivery; return (versions replaced, versions now current) of its keys, and all now current."""
+    def _merge(self, rows: DataFrame | None, spec: SheetSpec, name: str, layout: Callable[..., DataFrame],
+               columns: Sequence[str]):
+        """Merge a delivery; return (versions replaced, versions that it made current), and all now current."""
         before = self._current(name)
         if rows is None:
             return None, None, before
-        landed = with_bucket(land_with_source(rows, spec), spec.key, self.buckets)
+        landed = layout(land_with_source(rows, spec), "src_file", "src_row").select(*columns, *DELIVERY_ORDER)
+        landed = with_bucket(landed, spec.key, self.buckets).withColumn(DELIVERED, F.lit(True))
         buckets = [r[0] for r in landed.select(BUCKET).distinct().collect()]  # at most `self.buckets` values
         if not buckets:
             return None, None, before
         table = f"current/{name}"
-        merged = merge_latest(self.tables.read(table, buckets), landed, spec.key)
-        self.tables.replace_parts(table, merged, BUCKET, buckets)
-        after = self._current(name)
-        keys = landed.select(spec.key).distinct()
-        old = materialize(before.join(keys, spec.key, "left_semi")) if before is not None else None
-        return old, materialize(after.join(keys, spec.key, "left_semi")), after
+        held = self.tables.read(table, buckets)
+        if held is not None:
+            held = held.withColumn(DELIVERED, F.lit(False))
+        self.tables.replace_parts(table, merge_latest(held, landed, spec.key), BUCKET, buckets)
+        new = self.tables.read(table, buckets).where(DELIVERED)
+        old = None
+        if held is not None:
+            # Only what tells their groups, as all current rows travel to this join.
+            grouped_by = [c for c in (spec.key, spec.date_column, "branch_id", "employee_id") if c in columns]
+            old = held.select(*dict.fromkeys(grouped_by)).join(new.select(spec.key), spec.key, "left_semi")
+            old = stored(old, "replaced-versions")
+        return old, new, self._current(name)
 
     def _replace(self, name: str, keys: Sequence[str], touched: DataFrame, fresh_from: DataFrame,
                  wild: DataFrame | None, aggregate) -> None:
         """Recompute the aggregate rows of ``touched`` groups and of branch names in ``wild``."""
-        groups = touched.select(*keys)
+        groups = stored(touched.select(*keys).distinct(), "touched-groups")
         scope = _in_groups(fresh_from, groups, keys, "left_semi")
         if wild is not None:
             # Rows of re-mapped branch names, plus touched groups of every other name (no row twice).
@@ -162,8 +178,8 @@ class MartRefresh:
         cols = [id_col, name_col]
         gone = before.join(after, _null_safe(before, after, cols), "left_anti")
         new = after.join(before, _null_safe(after, before, cols), "left_anti")
-        ids = materialize(
-            gone.select(id_col).unionByName(new.select(id_col)).where(F.col(id_col).isNotNull()).distinct()
+        ids = stored(
+            gone.select(id_col).unionByName(new.select(id_col)).where(F.col(id_col).isNotNull()).distinct(), "moved-ids"
         )
         return None if ids.isEmpty() else ids
 
@@ -177,13 +193,11 @@ class MartRefresh:
         orders_before = self._current("orders")
         branches_before = self._pairs(orders_before, "branch_id", "branch_name")
         products_before = self._pairs(orders_before, "product_id", "product_name")
-        staff_before = self._current("staff")
-        old_o, new_o, orders_after = self._merge(order_rows, ORDERS, "orders")
-        old_s, new_s, sales_after = self._merge(sale_rows, SALES, "sales")
-        old_e, new_e, staff_after = self._merge(staff_rows, STAFF, "staff")
+        old_o, new_o, orders_after = self._merge(order_rows, ORDERS, "orders", order_columns, ORDER_COLUMNS)
+        old_s, new_s, sales_after = self._merge(sale_rows, SALES, "sales", sale_columns, SALE_COLUMNS)
+        old_e, new_e, staff_after = self._merge(staff_rows, STAFF, "staff", employee_columns, marts.EMPLOYEE_ATTRS)
         branches_after = self._pairs(orders_after, "branch_id", "branch_name")
         products_after = self._pairs(orders_after, "product_id", "product_name")
-        before = (branches_before, products_before)
         after = (branches_after, products_after)
 
         # Branch ids whose id/name pairs changed re-map all their rows: recompute their names whole.
@@ -193,56 +207,53 @@ class MartRefresh:
         wild = None
         if moved_ids is not None:
             names = _with_ids(branches_before.unionByName(branches_after), moved_ids, "branch_id")
-            wild = materialize(names.select("branch_name").distinct())
+            wild = stored(names.select("branch_name").distinct(), "moved-names")
 
         def remapped(rows: DataFrame) -> DataFrame:
             return _with_ids(rows, moved_products, "product_id")
 
-        if sales_after is not None:
-            keys = list(marts.SALES_MONTH_KEYS)
-            touched = [self._sales_star(v, *dims).select(*keys)
-                       for v, dims in ((old_s, before), (new_s, after)) if v is not None]
+        def touched(old: DataFrame | None, new: DataFrame | None, current: DataFrame, date: str,
+                    keys: Sequence[str]) -> DataFrame | None:
+            """Groups of a branch mart that the delivery changed; None when there are none."""
+            found = [self._groups(rows, date, keys, branches)
+                     for rows, branches in ((old, branches_before), (new, branches_after)) if rows is not None]
             if moved_products is not None:
-                touched.append(self._sales_star(remapped(sales_after), *after).select(*keys))
-            if touched or wild is not None:
-                groups = reduce(DataFrame.unionByName, touched) if touched else \
-                    self._sales_star(sales_after.limit(0), *after).select(*keys)
-                self._replace("sales", keys, groups, self._sales_star(sales_after, *after), wild,
+                found.append(self._groups(remapped(current), date, keys, branches_after))
+            if not found and wild is not None:
+                found.append(self._groups(current.limit(0), date, keys, branches_after))
+            return reduce(DataFrame.unionByName, found) if found else None
+
+        if sales_after is not None:
+            groups = touched(old_s, new_s, sales_after, "sale_date", marts.SALES_MONTH_KEYS)
+            if groups is not None:
+                self._replace("sales", marts.SALES_MONTH_KEYS, groups, self._sales_star(sales_after, *after), wild,
                               marts.aggregate_sales_month)
 
         if orders_after is not None:
-            keys = list(marts.DAY_KEYS)
-            touched = [self._orders_star(v, *dims).select(*keys)
-                       for v, dims in ((old_o, before), (new_o, after)) if v is not None]
-            if moved_products is not None:
-                touched.append(self._orders_star(remapped(orders_after), *after).select(*keys))
-            if touched or wild is not None:
-                groups = reduce(DataFrame.unionByName, touched) if touched else \
-                    self._orders_star(orders_after.limit(0), *after).select(*keys)
-                self._replace("operations", keys, groups, self._orders_star(orders_after, *after), wild,
+            groups = touched(old_o, new_o, orders_after, "order_date", marts.DAY_KEYS)
+            if groups is not None:
+                self._replace("operations", marts.DAY_KEYS, groups, self._orders_star(orders_after, *after), wild,
                               marts.aggregate_orders_day)
 
-            keys = list(marts.EMPLOYEE_ATTRS)
-            touched = [self._staff_star(v, st, *dims).select(*keys)
-                       for v, st, dims in ((old_o, staff_before, before), (new_o, staff_after, after))
-                       if v is not None]
+            changed = [v for v in (old_o, new_o, old_e, new_e) if v is not None]
             # Orders of re-mapped products or branches repeat per dimension row: their employees change.
             if moved_products is not None:
-                touched.append(self._staff_star(remapped(orders_after), staff_after, *after).select(*keys))
+                changed.append(remapped(orders_after))
             if moved_ids is not None:
-                touched.append(self._staff_star(_with_ids(orders_after, moved_ids, "branch_id"), staff_after,
-                                                *after).select(*keys))
-            if staff_rows is not None:
-                # Staff changes move orders between employee rows and the unmatched (NULL) row.
-                for version in (old_e, new_e):
-                    if version is not None:
-                        touched.append(employee_columns(version).select(*keys))
-                empty = self._staff_star(orders_after.limit(0), staff_after, *after).select(*keys)
-                touched.append(self.spark.createDataFrame([tuple([None] * len(keys))], empty.schema))
-            if touched:
-                self._replace("hr", keys, reduce(DataFrame.unionByName, touched),
-                              self._staff_star(orders_after, staff_after, *after), None,
-                              marts.aggregate_employee)
+                changed.append(_with_ids(orders_after, moved_ids, "branch_id"))
+            if changed:
+                # Orders may also move to or from the row of those without a known employee.
+                unknown = self.spark.createDataFrame([(None,)], "employee_id string")
+                ids = [v.select(F.col("employee_id").cast(StringType()).alias("employee_id")).distinct() for v in changed]
+                staff = staff_after.select(*marts.EMPLOYEE_ATTRS) if staff_after is not None else self._no_staff()
+
+                def aggregate(star: DataFrame) -> DataFrame:
+                    # An id has one current row, so its other columns can follow once the orders are added up.
+                    per_id = marts.aggregate_employee(star, ["employee_id"])
+                    return per_id.join(staff, "employee_id", "left").select(*marts.EMPLOYEE_ATTRS, *per_id.columns[1:])
+
+                self._replace("hr", ["employee_id"], reduce(DataFrame.unionByName, [unknown, *ids]),
+                              self._staff_star(orders_after, staff, *after), None, aggregate)
 
     # ------------------------------------------------------------ marts
 

@@ -122,3 +122,13 @@ def test_empty_delivery_changes_nothing(spark, scratch):
     before = rows(refresh.mart_operations())
     refresh.apply(orders.limit(0))
     assert rows(refresh.mart_operations()) == before
+
+
+def test_current_rows_are_kept_with_the_columns_of_the_marts(spark, scratch):
+    first, second = deliveries(spark)
+    refresh = MartRefresh(spark, os.path.join(scratch, "state"), buckets=4)
+    refresh.apply(*first)
+    refresh.apply(*second)
+    kept = refresh.tables.read("current/orders")
+    assert not {"payment_method", "unit_price", "channel_name"} & set(kept.columns)
+    assert {r.order_id for r in kept.collect()} == set("ABCDE")
