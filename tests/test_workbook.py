@@ -4,6 +4,7 @@ import io
 import os
 import zipfile
 
+from comanda.sources import workbook
 from comanda.sources.sheets import STAFF
 from comanda.sources.workbook import read_workbook_rows, read_workbook_sheets
 
@@ -83,3 +84,23 @@ def test_landing_tables_are_created_typed_and_empty(spark):
     assert orders.count() == 0
     assert dict(orders.dtypes)["unit_price"] == "decimal(10,2)"
     assert "fk_branch_id" not in spark.table("landing_test.stg_employees").columns
+
+
+def test_repeated_numbers_are_converted_once(scratch, monkeypatch):
+    path = os.path.join(scratch, "empleados_1.xlsx")
+    build_workbook(path)
+    with zipfile.ZipFile(path) as book:
+        parts = {name: book.read(name).decode() for name in book.namelist()}
+    # Made-up rows that all hold the same number.
+    more = "".join(f'<row r="{n}"><c r="A{n}"><v>7.0</v></c></row>' for n in range(7, 20))
+    parts["xl/worksheets/sheet9.xml"] = parts["xl/worksheets/sheet9.xml"].replace("</sheetData>", f"{more}</sheetData>")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as book:
+        for name, text in parts.items():
+            book.writestr(name, text)
+    converted = []
+    convert = workbook._number_text
+    monkeypatch.setattr(workbook, "_number_text", lambda raw: converted.append(raw) or convert(raw))
+    rows = list(workbook.sheet_rows(buf.getvalue(), ["EMPLEADOS"]))
+    assert [cells["ID_Empleado"] for _, position, cells in rows if position > 4] == ["7"] * 13
+    assert sorted(converted) == ["3", "7.0"]
