@@ -216,3 +216,12 @@ def test_long_paragraphs_that_share_set_phrases_are_compared_without_copying_the
     links = paragraph_dedup._similar(spark.createDataFrame(rows, "band long, same binary, shingles array<long>"))
     found = {frozenset(int.from_bytes(n) for n in r) for r in links.collect()}
     assert found == {frozenset((i, 100 + i)) for i in range(10)}
+
+
+def test_paragraphs_that_share_several_bands_are_linked_once(spark):
+    sets = {1: list(range(60)), 2: [*range(59), 90], 3: [*range(57), 91, 92, 93], 4: list(range(200, 260))}
+    contents = spark.createDataFrame([(bytearray([i]), s) for i, s in sets.items()], "same binary, shingles array<long>")
+    members = spark.createDataFrame([(band, bytearray([i])) for band in range(6) for i in sets], "band long, same binary")
+    links = [frozenset(r.a + r.b) for r in paragraph_dedup._similar(members, contents).collect()]
+    assert len(links) == len(set(links)) and set(links) <= {frozenset(p) for p in ((1, 2), (1, 3), (2, 3))}
+    assert len(links) >= 2

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from urllib.parse import urlparse
 
 import pandas as pd
@@ -11,6 +12,7 @@ from comanda.operators import quality as q
 from comanda.operators.current import first_per_key, latest_per_key
 from comanda.operators.dimension import broadcast_if_small
 from comanda.operators.numbering import ntile_rows, number_rows, percent_rank_rows
+from comanda.operators.session import stored
 
 
 def skewed_rows(spark, n=3000, seed=7):
@@ -130,3 +132,22 @@ def test_numbered_rows_are_stored_compressed(spark):
     df = spark.range(200_000).select(*[F.lit("the same text").alias(f"c{i}") for i in range(10)])
     files = [urlparse(f).path for f in number_rows(df, [F.col("c0")], "n").inputFiles()]
     assert files and sum(os.path.getsize(f) for f in files) < 5_000_000
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffle_files()
+    rows = spark.range(10000).groupBy((F.col("id") % 7).alias("k")).count()
+    kept = stored(rows, "counts")
+    end = time.time() + 20
+    while shuffle_files() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    # The same rows can be computed again, and the session's own setting is back.
+    assert sorted(kept.collect()) == sorted(rows.collect())
+    assert shuffle_files() - before
