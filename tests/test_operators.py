@@ -12,7 +12,7 @@ from comanda.operators import quality as q
 from comanda.operators.current import first_per_key, latest_per_key
 from comanda.operators.dimension import broadcast_if_small
 from comanda.operators.numbering import ntile_rows, number_rows, percent_rank_rows
-from comanda.operators.session import stored
+from comanda.operators.session import bounded_tasks, stored
 
 
 def skewed_rows(spark, n=3000, seed=7):
@@ -128,6 +128,12 @@ def test_versions_are_picked_in_more_tasks_where_the_table_is_larger(spark, monk
     assert latest_per_key(df, "key").rdd.getNumPartitions() >= 50
 
 
+def test_rows_per_task_are_bounded_before_all_shuffle_partitions_are_full(spark):
+    # The session has eight cores and eight shuffle partitions.
+    assert bounded_tasks(spark, 800, 100) is None
+    assert bounded_tasks(spark, 801, 100) == 9
+
+
 def test_numbered_rows_are_stored_compressed(spark):
     df = spark.range(200_000).select(*[F.lit("the same text").alias(f"c{i}") for i in range(10)])
     files = [urlparse(f).path for f in number_rows(df, [F.col("c0")], "n").inputFiles()]
