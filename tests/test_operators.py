@@ -13,6 +13,7 @@ from comanda.operators.current import first_per_key, latest_per_key
 from comanda.operators.dimension import broadcast_if_small
 from comanda.operators.numbering import ntile_rows, number_rows, percent_rank_rows
 from comanda.operators.session import bounded_tasks, stored
+from comanda.plans import dimensions
 
 
 def skewed_rows(spark, n=3000, seed=7):
@@ -128,6 +129,15 @@ def test_versions_are_picked_in_more_tasks_where_the_table_is_larger(spark, monk
     assert latest_per_key(df, "key").rdd.getNumPartitions() >= 50
 
 
+def test_facts_are_numbered_in_more_tasks_where_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(dimensions, "TASK_ROWS", 100)
+    keys = [F.lit(1).alias(c) for c in ("restaurant_key", "employee_key", "menu_item_key")]
+    facts = spark.range(5000).select(F.format_string("%05d", "id").alias("order_id"), *keys)
+    numbered = dimensions.number_orders(facts)
+    assert [r.order_key for r in numbered.orderBy("order_id").collect()] == list(range(1, 5001))
+    assert len(numbered.inputFiles()) >= 40
+
+
 def test_rows_per_task_are_bounded_before_all_shuffle_partitions_are_full(spark):
     # The session has eight cores and eight shuffle partitions.
     assert bounded_tasks(spark, 800, 100) is None
