@@ -13,7 +13,7 @@ from comanda.operators.current import first_per_key, latest_per_key
 from comanda.operators.dimension import broadcast_if_small
 from comanda.operators.numbering import ntile_rows, number_rows, percent_rank_rows
 from comanda.operators.session import bounded_tasks, stored
-from comanda.plans import dimensions
+from comanda.plans import dimensions, marts
 
 
 def skewed_rows(spark, n=3000, seed=7):
@@ -144,6 +144,15 @@ def test_rows_per_task_are_bounded_before_all_shuffle_partitions_are_full(spark)
     assert bounded_tasks(spark, 801, 100) == 9
 
 
+def test_orders_are_summed_before_they_meet_their_employee(spark):
+    facts = spark.sql("select id % 2 employee_key, id order_id, id subtotal, id preparation_time_min, 'Delivered' order_status from range(9)")
+    staff = spark.range(2).select(F.col("id").alias("employee_key"), *[F.col("id").alias(c) for c in marts.EMPLOYEE_ATTRS])
+    report = marts.orders_by_employee(facts, staff)
+    assert {(r.employee_id, r.total_orders_handled) for r in report.collect()} == {(0, 5), (1, 4)}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_numbered_rows_are_stored_compressed(spark):
     df = spark.range(200_000).select(*[F.lit("the same text").alias(f"c{i}") for i in range(10)])
     files = [urlparse(f).path for f in number_rows(df, [F.col("c0")], "n").inputFiles()]
