Daily stream (stream_daily_operations): rewrite only the periods a batch changes

Symptom: every batch of a stream read the whole stored state about four times and rewrote all of it, so the cost of a batch grew with the history.
Evidence: on 2.8 million order rows in four batches, each later batch touched all 64 buckets, as they were cut by a hash of the order id; the versions being replaced were looked up twice and the totals computed twice.
Fix: the state is kept in buckets by month of the business date. A batch looks up replaced versions once, by key, and merges and rewrites only the buckets that hold them or its own rows. State folders of earlier versions cannot be continued; reading one fails, and the deliveries have to be streamed anew.
Effect: at 1 GB of input CPU 3163 -> 2024 s, shuffle 3.79 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 4.85 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 269 -> 302 MB; at 6 GB of input CPU 14025 -> 8941 s, shuffle 24.30 -> 12.77 GB, spill 0.00 -> 0.00 GB, read 59.39 -> 29.28 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 655 -> 671 MB; with hot keys, at 1 GB of input CPU 3013 -> 2366 s, shuffle 3.79 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 4.83 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 269 -> 302 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.operators.current import DELIVERY_ORDER, first_per_key, latest_per_key
@@ -61,8 +61,8 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str,
     return latest_per_key(rows, key, order)
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def with_bucket(df: DataFrame, key: str | Column, buckets: int, name: str = BUCKET) -> DataFrame:
+    return df.withColumn(name, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, key: str, target: str, buckets: int = 64) -> None:

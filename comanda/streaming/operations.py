@@ -39,6 +39,7 @@ def daily_operations_upkeep(state_path: str, output_path: str, lateness_days: in
         zero={"order_count": F.lit(0).cast(LongType()),
               "revenue": F.lit(None).cast(DecimalType(20, 2)),
               "cancelled_orders": F.lit(0).cast(LongType())},
+        period=F.trunc("order_date", "month"),
         state_path=state_path, output_path=output_path, buckets=buckets,
     )
 
@@ -65,6 +66,7 @@ def monthly_sales_upkeep(state_path: str, output_path: str, lateness_days: int =
         partition_columns=("year", "month"), derive=derive, aggregate=aggregate,
         zero={"sale_count": F.lit(0).cast(LongType()),
               "net_revenue": F.lit(None).cast(DecimalType(20, 2))},
+        period=F.make_date("year", "month", F.lit(1)),
         state_path=state_path, output_path=output_path, buckets=buckets,
     )
 

@@ -5,15 +5,16 @@ of the date plus a lateness bound (in UTC days); other rows are ignored.  Per
 key the on-time row with the latest ``(loaded_at, src_file, src_row)`` counts,
 so a later version moves an order from one day (or branch) to another.
 
-Each micro-batch (``foreachBatch``):
-
-1. merges its on-time rows into a keyed state table, partitioned by a hash
-   bucket of the key; only touched buckets are read and rewritten;
-2. collects the output partitions (days or months) touched by the new rows or
-   by the versions they replace;
-3. recomputes those partitions from the state and overwrites them (dynamic
-   partition overwrite), writing zero rows as tombstones for groups that lost
-   every key; readers drop the tombstones;
+The state holds one row per key, in buckets by the period (say, the month) of its
+date.  New rows must land soon after their date, so however long the history is,
+a batch changes few periods.  Each micro-batch (``foreachBatch``):
+
+1. looks up which stored versions its on-time rows may replace, reading only the
+   state's keys and groups;
+2. merges its rows into the buckets of both; no other bucket is read or rewritten;
+3. recomputes the output partitions (days or months) of both from the merged rows
+   and overwrites them (dynamic partition overwrite), writing zero rows as
+   tombstones for groups that lost every key; readers drop the tombstones;
 4. stores the merged state last.
 
 Every step is a deterministic function of the state and the batch and merging
@@ -27,17 +28,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.functions.dates import before_day_end, parse_date_text
 from comanda.operators.current import latest_per_key
-from comanda.operators.incremental import BUCKET, read_if_exists, with_bucket
+from comanda.operators.incremental import read_if_exists, with_bucket
 from comanda.operators.session import materialize
 from comanda.sources.sheets import SheetSpec, land_with_source
 
+PERIOD_BUCKET = "period_bucket"
+
+
+def _buckets_of(df: DataFrame) -> list[int]:
+    return [r[0] for r in df.select(PERIOD_BUCKET).distinct().collect()]  # at most `buckets` values
+
 
 @dataclass(frozen=True)
 class KeyedUpkeep:
@@ -50,6 +56,7 @@ class KeyedUpkeep:
     derive: Callable[[DataFrame], DataFrame]
     aggregate: Callable[[DataFrame], DataFrame]
     zero: dict
+    period: Column
     state_path: str
     output_path: str
     buckets: int = 64
@@ -64,10 +71,8 @@ class KeyedUpkeep:
         )
         return self.derive(rows.where(ok))
 
-    def _partitions_of(self, *frames: DataFrame) -> list[tuple]:
-        parts = reduce(DataFrame.unionByName,
-                       [f.select(*self.partition_columns) for f in frames]).distinct()
-        return [tuple(r) for r in parts.collect()]
+    def _partitions_of(self, groups: DataFrame) -> list[tuple]:
+        return [tuple(r) for r in groups.select(*self.partition_columns).distinct().collect()]
 
     def _in_partitions(self, df: DataFrame, partitions: Sequence[tuple]) -> DataFrame:
         if not partitions:
@@ -80,38 +85,33 @@ class KeyedUpkeep:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of sheet rows (``foreachBatch`` callback)."""
-        spark = batch.sparkSession
-        rows = materialize(with_bucket(self.on_time(batch), self.spec.key, self.buckets))
+        spark, key = batch.sparkSession, self.spec.key
+        rows = materialize(with_bucket(self.on_time(batch), self.period, self.buckets, PERIOD_BUCKET))
         if rows.isEmpty():
             return
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         stored = read_if_exists(spark, self.state_path)
-        before = stored.where(F.col(BUCKET).isin(touched)) if stored is not None else None
-        merged = materialize(latest_per_key(rows if before is None else before.unionByName(rows),
-                                            self.spec.key))
-        replaced = (
-            before.join(rows.select(self.spec.key).distinct(), self.spec.key, "left_semi")
-            if before is not None else rows.limit(0)
-        )
-        partitions = self._partitions_of(rows, replaced)
-        untouched = stored.where(~F.col(BUCKET).isin(touched)) if stored is not None else None
-        current = merged if untouched is None else untouched.unionByName(merged)
-        scope = self._in_partitions(current, partitions)
-        groups = self._in_partitions(
-            reduce(DataFrame.unionByName, [rows.select(*self.group_columns),
-                                           replaced.select(*self.group_columns)]).distinct(),
-            partitions,
-        )
-        totals = self.aggregate(scope)
-        tombstones = groups.join(totals.select(*self.group_columns), list(self.group_columns),
-                                 "left_anti")
+        groups, versions = rows.select(PERIOD_BUCKET, *self.group_columns), rows
+        if stored is not None:
+            stored = stored.where(F.col(key).isNotNull())
+            replaced = stored.join(rows.select(key).distinct(), key, "left_semi")
+            groups = groups.unionByName(replaced.select(*groups.columns))
+        groups = materialize(groups.distinct())
+        touched = _buckets_of(groups)
+        if stored is not None:
+            versions = stored.where(F.col(PERIOD_BUCKET).isin(touched)).unionByName(rows)
+        merged = materialize(latest_per_key(versions, key))
+        totals = self.aggregate(self._in_partitions(merged, self._partitions_of(groups)))
+        out = totals.join(groups.select(*self.group_columns), list(self.group_columns), "full")
         for name, value in self.zero.items():
-            tombstones = tombstones.withColumn(name, value)
-        out = totals.unionByName(tombstones.select(*totals.columns))
+            out = out.withColumn(name, F.coalesce(name, value))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_columns).parquet(self.output_path))
+        # A bucket is only overwritten by rows: one that lost every key gets a row without a key.
+        if emptied := set(touched) - set(_buckets_of(merged)):
+            no_key = spark.createDataFrame([(b,) for b in emptied], f"{PERIOD_BUCKET} int")
+            merged = merged.unionByName(no_key, allowMissingColumns=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.state_path))
+         .partitionBy(PERIOD_BUCKET).parquet(self.state_path))
         del batch_id
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):

@@ -56,3 +56,41 @@ def test_daily_operations_follow_versions_and_drop_late_rows(spark, scratch):
         (dt.date(2022, 1, 3), 2): (1, D("6.00"), 0),
         (dt.date(2022, 1, 4), 1): (1, D("3.00"), 1),
     }
+
+
+def daily_counts(spark, scratch, waves, buckets=64):
+    """Replays made-up deliveries one by one; the counts by day, and the state files after each."""
+    source, state, out, ckpt = (os.path.join(scratch, p) for p in ("source", "state", "out", "ckpt"))
+    upkeep = daily_operations_upkeep(state, out, buckets=buckets)
+    files = []
+    for wave in waves:
+        wave.write.mode("append").parquet(source)
+        run_available(spark, upkeep, source, waves[0].schema, ckpt)
+        files.append({name for _, _, names in os.walk(state) for name in names if name.endswith(".parquet")})
+    rows = daily_operations_table(spark, out).collect()
+    return sorted((str(r.order_date), r.branch_id, r.order_count) for r in rows), files
+
+
+def day_orders(spark, day, loaded, *ids, branch=1):
+    rows = [order(i, day, branch, "C", 1, 1, 5, 0, "5.00", "Entregado", 5) for i in ids]
+    return sheet_frame(spark, ORDERS, rows, src_file=f"{loaded}.xlsx", loaded_at=dt.datetime.fromisoformat(loaded))
+
+
+def test_a_delivery_leaves_the_state_of_other_months_alone(spark, scratch):
+    january = day_orders(spark, "2022-01-10", "2022-01-11", *[f"J{i}" for i in range(300)])
+    may = day_orders(spark, "2022-05-10", "2022-05-11", *[f"M{i}" for i in range(300)])
+    counts, (first, second) = daily_counts(spark, scratch, [january, may])
+    assert counts == [("2022-01-10", 1, 300), ("2022-05-10", 1, 300)]
+    assert first < second
+
+
+def test_an_order_that_left_its_month_is_not_counted_there_again(spark, scratch):
+    waves = [
+        day_orders(spark, "2022-01-20", "2022-01-21", "A"),
+        day_orders(spark, "2022-02-01", "2022-02-02", "A", branch=None),
+        # January holds no order now; a late one comes, and an old version of A delivered again.
+        day_orders(spark, "2022-01-20", "2022-02-10", "B"),
+        day_orders(spark, "2022-01-20", "2022-01-22", "A", "A"),
+    ]
+    counts, _ = daily_counts(spark, scratch, waves)
+    assert counts == [("2022-01-20", 1, 1), ("2022-02-01", None, 1)]
