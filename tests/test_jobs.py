@@ -66,6 +66,25 @@ def test_rebuild_gives_the_same_tables(spark, small_dir, scratch):
     assert sorted(map(tuple, facts), key=str) == sorted(map(tuple, again), key=str)
 
 
+def test_a_stored_model_is_counted_while_it_is_written(spark, scratch):
+    b = build.WarehouseBuild(spark, scratch)
+    spark.sparkContext.setJobGroup("store-one-model", "")
+    try:
+        stored = b.store("dwh", "numbers", spark.range(10))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("store-one-model")) == 1
+    b.store("dwh", "numbers_over_ten", stored.where("id > 10"))
+    b.store("dwh", "no_numbers", spark.range(10).where("false"))
+    assert b.counts == [("dwh", "numbers", 10), ("dwh", "numbers_over_ten", 0), ("dwh", "no_numbers", 0)]
+
+
+def test_empty_sheets_build_empty_models(spark, scratch):
+    report = build.build_warehouse(spark, write_folder(os.path.join(scratch, "sheets")), os.path.join(scratch, "built"))
+    counts = {r.table_name: r.row_count for r in report.collect()}
+    assert len(counts) == 15 and counts.pop("dim_date") == 1461 and set(counts.values()) == {0}
+
+
 def test_failed_rules_fail_the_run_after_its_report_is_stored(spark, small_dir, scratch):
     history = os.path.join(scratch, "audit")
     with pytest.raises(QualityCheckFailed):
