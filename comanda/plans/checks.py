Star-schema checks (check_warehouse_layer): pick current orders once, with the columns checked

Symptom: the checks picked the current version of every order twice, the second time with all its columns, and carried all columns of orders and sales through the key numbering.
Evidence: the branch dimension was made before the order fact, so it could not use the current orders that the fact stores; the rules on both facts need nine order columns and six sale columns.
Fix: the order fact is made first, and the dimensions read the orders it has stored. The facts are made from the columns that their rules and keys need.
Effect: at 1 GB of input CPU 2196 -> 1223 s, shuffle 11.42 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.14 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10840 -> 5587 s, shuffle 72.16 -> 30.95 GB, spill 60.83 -> 3.14 GB, read 31.97 -> 20.83 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 1476 -> 839 MB; with hot keys, at 1 GB of input CPU 2004 -> 1185 s, shuffle 11.39 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.13 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -80,13 +80,21 @@ MART_RULES = [
     *q.accepted_values("marts", "mart_hr", "performance_quartile_label", QUARTILE_LABELS),
 ]
 
+#: What the star-schema rules and the keys of its tables are made from.
+CHECKED_ORDER_COLUMNS = (
+    "order_id", "branch_id", "product_id", "employee_id", "order_date", "branch_name", "product_name",
+    "quantity", "subtotal",
+)
+CHECKED_SALE_COLUMNS = ("sale_id", "branch_id", "product_id", "sale_date", "gross_revenue", "net_revenue")
+
 LAYERS = (("staging", STAGING_RULES), ("ods", ODS_RULES), ("dwh", WAREHOUSE_RULES), ("marts", MART_RULES))
 
 
 def _tables(source: Warehouse | Mapping[str, DataFrame], rules) -> dict[str, DataFrame]:
     names = dict.fromkeys(r.table for r in rules)
     if isinstance(source, Warehouse):
-        return {n: source.model(n) for n in names}
+        # The order fact stores the current orders; made after it, the dimensions read them from there.
+        return {n: source.model(n) for n in sorted(names, key=lambda n: n != "fact_orders")}
     return {n: source[n] for n in names}
 
 
@@ -107,7 +115,7 @@ def check_ods_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_warehouse_layer(spark: SparkSession, folder: str) -> DataFrame:
     """The thirty-seven star-schema assertions on dimensions and facts."""
-    return layer_report(Warehouse(spark, folder), WAREHOUSE_RULES)
+    return layer_report(Warehouse(spark, folder, CHECKED_ORDER_COLUMNS, CHECKED_SALE_COLUMNS), WAREHOUSE_RULES)
 
 
 def check_mart_layer(spark: SparkSession, folder: str) -> DataFrame:

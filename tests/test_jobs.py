@@ -6,10 +6,11 @@ import os
 import pytest
 
 from comanda.operators.quality import QualityCheckFailed
-from comanda.plans import build, checks
+from comanda.plans import build, checks, ods
+from comanda.plans.warehouse import Warehouse
 from comanda.sources import landing
-from comanda.sources.sheets import NothingLandedError, SHEETS, read_sheet_table
-from tests.sheets import write_folder
+from comanda.sources.sheets import ORDERS, SALES, STAFF, NothingLandedError, SHEETS, read_sheet_table
+from tests.sheets import employee, order, sale, sheet_frame, write_folder
 
 
 def test_extract_and_land_appends_again_on_rerun(spark, small_dir, scratch):
@@ -57,6 +58,27 @@ def test_suite_marks_layers_after_the_first_failure_skipped(spark, small_dir):
         assert all(by_layer[layer] == {"skipped"} for layer in later)
 
 
+def test_star_schema_checks_work_out_current_orders_once(spark, scratch, monkeypatch):
+    # Made-up rows with missing values, a repeated order, a branch with two names and an unknown employee.
+    orders = sheet_frame(spark, ORDERS, [
+        order("A", "2022-01-01", 1, "Centro", 1, 1, 5, 0, "5.00", "Entregado", 5),
+        order("A", "2022-01-01", 1, "Centro", 1, 1, 5, 0, "5.00", "Entregado", 5),
+        order("B", "no date", 1, "Norte", 7, None, 5, 0, None, "Entregado", 5),
+        order("C", "2022-01-02", None, None, None, 1, 5, 0, "5.00", None, 5, product_id=None, product_name=None),
+    ])
+    sales = sheet_frame(spark, SALES, [
+        sale("S", "A", "2022-01-01", 1, "Centro", "5.00"), sale("T", "B", None, None, None, None),
+    ])
+    staff = sheet_frame(spark, STAFF, [employee("1", 1, "Centro"), employee("2", None, None)])
+    folder = write_folder(scratch, orders, sales, staff)
+    whole = checks.layer_report(Warehouse(spark, folder), checks.WAREHOUSE_RULES).collect()
+    build_orders, asked = ods.build_ods_orders, []
+    monkeypatch.setattr(ods, "build_ods_orders", lambda rows, columns=(): asked.append(columns) or build_orders(rows, columns))
+    report = checks.check_warehouse_layer(spark, folder).collect()
+    assert report == whole and len(report) == 37 and sum(r.failures for r in report) > 0
+    assert asked == [checks.CHECKED_ORDER_COLUMNS]
+
+
 def test_rebuild_gives_the_same_tables(spark, small_dir, scratch):
     first = {r.table_name: r.row_count for r in build.build_warehouse(spark, small_dir, scratch).collect()}
     facts = spark.read.parquet(os.path.join(scratch, "dwh", "fact_orders")).collect()
